@@ -12,11 +12,23 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The SQL statement that states what job ``name`` returns, over tables named as the sources."""
+def _sql_file(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
+def reference_sql(name: str) -> str:
+    """The SQL statement that states what job ``name`` returns, over tables named as the sources.
+
+    A statement whose first line is ``-- uses: <fragment>`` continues the common table
+    expressions of that fragment (shared steps such as the clean web events).
+    """
+    text = _sql_file(name)
+    first, _, rest = text.partition("\n")
+    if first.startswith("-- uses: "):
+        return _sql_file(first[len("-- uses: "):].strip()) + "\n" + rest
+    return text
+
+
 def reference_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).joinpath("sql").iterdir()
-                  if p.name.endswith(".sql"))
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))

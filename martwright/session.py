@@ -51,21 +51,18 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
     Jobs write their tables, checkpoints and stream state below it, so on a cluster
-    everything lands on shared storage. It is read from the session; the caller
-    (a deployment or a test) sets it.
+    everything lands on shared storage. It is read from the session; the deployment
+    (or a test) sets it.
     """
     value = spark.sparkContext.getConf().get(WORK_DIR_CONF, None)
     if not value:
-        try:
-            value = spark.conf.get(WORK_DIR_CONF)
-        except Exception:
-            value = None
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"{WORK_DIR_CONF} is not set; point it at a shared folder before running jobs that write")
+        # the session's warehouse folder, shared storage on a cluster
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/martwright-work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value.rstrip("/") + "/rdd-checkpoints")
     return value.rstrip("/")
