@@ -96,8 +96,10 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Co
     for c in fill:
         out = out.withColumn(f"fill_{c}", F.coalesce(F.col(f"__fill_{c}"), F.col(f"__carry_fill_{c}")))
     for c in total:
-        carry = F.coalesce(F.col(f"__carry_sum_{c}"), F.lit(0).cast(df.schema[c].dataType))
-        out = out.withColumn(f"cum_{c}", F.col(f"__cum_{c}") + carry)
+        local_sum, carry = F.col(f"__cum_{c}"), F.col(f"__carry_sum_{c}")
+        zero = F.lit(0).cast("bigint")
+        out = out.withColumn(f"cum_{c}", F.when(local_sum.isNull() & carry.isNull(), F.lit(None))
+                             .otherwise(F.coalesce(local_sum, zero) + F.coalesce(carry, zero)))
     for c in peak:
         out = out.withColumn(f"peak_{c}", F.greatest(F.col(f"__peak_{c}"), F.col(f"__carry_max_{c}")))
     return out.drop(*[c for c in out.columns if c.startswith("__")])

@@ -237,12 +237,22 @@ def social_interactions(spark: SparkSession, base: str) -> DataFrame:
     return web.social_interactions(_model(spark, base).non_bot)
 
 
+VISITOR_SKETCH_LG_K = 14
+
+
 def approx_daily_visitors(spark: SparkSession, base: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per day (1% relative standard deviation)."""
+    """Distinct visitors per day from an HLL sketch (DataSketches, lgK 14: about 0.8% error).
+
+    The sketch keeps exact hash coupons while a day's visitors are few and switches to
+    HLL registers as they grow, so small days are exact and large ones stay within a
+    few standard errors (a fraction of a percent); sketches of days merge, so they can
+    be stored and combined across refreshes.
+    """
     ev = _model(spark, base).non_bot.filter(F.col("domain_userid").isNotNull())
-    return ev.groupBy(F.to_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("domain_userid", rsd=0.01).cast("double").alias("visitors_estimate"),
+    daily = ev.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.hll_sketch_agg("domain_userid", VISITOR_SKETCH_LG_K).alias("sketch"),
         F.count(F.lit(1)).alias("events"))
+    return daily.select("day", F.hll_sketch_estimate("sketch").cast("double").alias("visitors_estimate"), "events")
 
 
 def approx_engaged_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
