@@ -44,28 +44,37 @@ LANDING_COLUMNS = [
 
 # ---------------------------------------------------------------- events
 
+def row_fingerprint(cols: list[str]) -> Column:
+    """A 128-bit fingerprint of a whole row: two 64-bit xxHash values over the columns in
+    opposite orders (NULLs included), so rows compare without shuffling their contents."""
+    return F.struct(F.xxhash64(*[F.col(c) for c in cols]).alias("h1"),
+                    F.xxhash64(*[F.col(c) for c in reversed(cols)]).alias("h2"))
+
+
 def deduplicate_events(events: DataFrame) -> DataFrame:
-    """Resolve repeated event ids in one aggregation.
+    """Resolve repeated event ids in one pass over the events.
 
-    Per event id: ``copies``, ``first_collector_tstamp`` and ``kept``, true when every row
-    at the earliest collector time is identical (NULL equal to NULL). The least and the
-    greatest whole row at that time are compared, so no group is ever collected.
-    ``row`` holds the kept row.
+    Per event id: ``copies``, ``first_collector_tstamp``, ``kept`` and ``row``, the event's
+    row at its earliest collector time. ``kept`` is true when every row at that time is
+    identical (NULL equal to NULL): the least and the greatest row fingerprint at that
+    time agree. The aggregation is combined map-side, so a group of copies holding a
+    large share of the rows is reduced before the shuffle.
     """
     cols = events.columns
-    whole = F.struct(*[F.col(c) for c in cols])
     ts = F.col("collector_tstamp")
+    fp = row_fingerprint(cols)
+    whole = F.struct(*[F.col(c) for c in cols])
     neg = -F.unix_micros(ts.cast("timestamp"))
     agg = events.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct(ts.alias("t"), whole.alias("r"))).alias("lo"),
-        F.max(F.struct(neg.alias("t"), whole.alias("r"))).alias("hi"))
-    return agg.select(
-        "event_id", "copies", F.col("lo.t").alias("first_collector_tstamp"),
-        (F.col("lo.r") == F.col("hi.r")).alias("kept"), F.col("lo.r").alias("row"))
+        F.min(F.struct(ts.alias("t"), fp.alias("f"), whole.alias("r"))).alias("lo"),
+        F.max(F.struct(neg.alias("t"), fp.alias("f"))).alias("hi"))
+    return agg.select("event_id", "copies", F.col("lo.t").alias("first_collector_tstamp"),
+                      (F.col("lo.f") == F.col("hi.f")).alias("kept"), F.col("lo.r").alias("row"))
 
 
 def kept_events(dedup: DataFrame) -> DataFrame:
+    """The kept row of each kept event: its row at the earliest collector time."""
     return dedup.filter("kept").select("row.*")
 
 

@@ -36,10 +36,24 @@ class WebModel:
 
     def __init__(self, spark: SparkSession, events: DataFrame, context: DataFrame,
                  rules: web.WebRules = web.DEFAULT_WEB_RULES,
-                 channel_mapping: dict[str, str] | None = None):
+                 channel_mapping: dict[str, str] | None = None, stage_dir: str | None = None):
         use_utc(spark)
         self.spark, self.events, self.context, self.rules = spark, events, context, rules
         self.mapping = DEFAULT_CHANNEL_MAPPING if channel_mapping is None else channel_mapping
+        self._stage_dir = stage_dir
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate once to the run's shared folder and read it back.
+
+        Several outputs reuse the same intermediates (kept events, clean events, page
+        views, sessions); staging computes each once per run and cuts the lineage, so
+        later steps scan a narrow table instead of re-running the chain.
+        """
+        if self._stage_dir is None:
+            self._stage_dir = new_run_dir(self.spark, "web_model")
+        path = f"{self._stage_dir}/stage/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @classmethod
     def from_sources(cls, spark: SparkSession, base: str, **kw) -> "WebModel":
@@ -63,11 +77,11 @@ class WebModel:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return web.clean_events(self.kept, self.context, self.rules)
+        return self.stage("clean_events", web.clean_events(self.kept, self.context, self.rules))
 
     @cached_property
     def pv_details(self) -> DataFrame:
-        return web.page_view_details(self.clean, self.rules)
+        return self.stage("page_view_details", web.page_view_details(self.clean, self.rules))
 
     @cached_property
     def page_views(self) -> DataFrame:
@@ -75,7 +89,7 @@ class WebModel:
 
     @cached_property
     def session_details(self) -> DataFrame:
-        return web.session_details(self.pv_details)
+        return self.stage("session_details", web.session_details(self.pv_details))
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -87,7 +101,7 @@ class WebModel:
 
     @cached_property
     def identity(self) -> DataFrame:
-        return ident.identity_map(self.kept)
+        return self.stage("identity_map", ident.identity_map(self.kept))
 
     @cached_property
     def channel_sessions(self) -> DataFrame:
@@ -121,9 +135,13 @@ class WebModel:
             F.when(F.col("domain_userid").isNotNull(), F.coalesce(F.col("__u"), F.col("domain_userid"))).alias("user"),
             F.col("domain_sessionid").alias("touch_id"), F.col("session_start").alias("touch_at"), "channel")
 
+    @cached_property
+    def conversions_staged(self) -> DataFrame:
+        return self.stage("conversions", self.conversions)
+
     @cached_property
     def assigned(self) -> DataFrame:
-        return attr.assign_touches(self.touches, self.conversions)
+        return self.stage("assigned_touches", attr.assign_touches(self.touches, self.conversions_staged))
 
 
 def _model(spark: SparkSession, base: str) -> WebModel:
@@ -352,7 +370,7 @@ def custom_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def _single(spark: SparkSession, base: str, model: str) -> DataFrame:
     m = _model(spark, base)
-    out = attr.single_touch(m.assigned, m.conversions, model)
+    out = attr.single_touch(m.assigned, m.conversions_staged, model)
     return out.select("conversion_id", F.col("user").alias("attributed_user_id"), "converted_at",
                       F.col("touch_id").alias("domain_sessionid"), "channel", "credit")
 
@@ -367,7 +385,7 @@ def last_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 def _multi(spark: SparkSession, base: str, model: str) -> DataFrame:
     m = _model(spark, base)
-    out = attr.multi_touch(m.assigned, m.conversions, model, HALF_LIFE_DAYS)
+    out = attr.multi_touch(m.assigned, m.conversions_staged, model, HALF_LIFE_DAYS)
     return out.select("conversion_id", F.col("touch_id").alias("domain_sessionid"), "channel", "credit")
 
 
@@ -381,7 +399,7 @@ def time_decay_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 def markov_channel_attribution(spark: SparkSession, base: str) -> DataFrame:
     m = _model(spark, base)
-    return attr.markov_removal_effects(spark, m.assigned, m.conversions, m.touches)
+    return attr.markov_removal_effects(spark, m.assigned, m.conversions_staged, m.touches)
 
 
 # ---------------------------------------------------------------- the whole model
