@@ -71,7 +71,7 @@ class VersionedTable:
 
     Layout: ``<root>/versions/<version>/`` holds each version's rows and
     ``<root>/_manifest/`` is a small parquet table with one row per published version
-    (version, published_at, mark, rows). The current version is the latest row.
+    (version, published_at, mark). The current version is the latest row.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -112,10 +112,8 @@ class VersionedTable:
         version = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/versions/{version}"
         written = materialize_table(df, path, partition_by)
-        rows = written.count()
         entry = self.spark.createDataFrame(
-            [(version, now, mark, rows)],
-            "version string, published_at timestamp_ntz, mark timestamp_ntz, rows bigint")
+            [(version, now, mark)], "version string, published_at timestamp_ntz, mark timestamp_ntz")
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return written
 

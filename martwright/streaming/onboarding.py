@@ -27,7 +27,7 @@ def stream_onboarding_mart(spark: SparkSession, source_dir: str, dims: dict[str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_history(batch, batch_id, history_path)
-        history = read_history(spark, history_path)
+        history = read_history(spark, history_path, source_schema("onboarding_applications"))
         changed = batch.select("application_id").distinct()
         updates = build_mart(history.join(changed, "application_id", "left_semi"), dims, rules) \
             .select(*ob.MART_COLUMNS)
