@@ -7,7 +7,7 @@ import pytest
 import support
 from martwright.plans import reference_sql, reference_sql_names
 
-MODULES = ["onboarding", "adhoc", "web"]
+MODULES = ["onboarding", "adhoc", "web", "functions"]
 APPROXIMATE = {"approx_daily_visitors"}
 
 
