@@ -4,7 +4,7 @@ Every job has the signature ``job(spark, source_dir) -> DataFrame``. Jobs that w
 tables put them in a fresh run folder under the shared work folder
 (``spark.checkpoint.dir``) and return what they wrote, read back from storage.
 Where a job's result can also be stated as plain SQL, the statement sits next to the
-job as ``<job>.sql`` (see ``reference_sql``) and the tests compare the two.
+job as ``<job>.sql`` (see ``result_sql``) and the tests compare the two.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ def _sql_file(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement that states what job ``name`` returns, over tables named as the sources.
 
     A statement whose first line is ``-- uses: <fragment>`` continues the common table
@@ -29,6 +29,6 @@ def reference_sql(name: str) -> str:
     return text
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).joinpath("sql").iterdir()
                   if p.name.endswith(".sql") and not p.name.startswith("_"))

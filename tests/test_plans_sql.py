@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 import support
-from martwright.plans import reference_sql, reference_sql_names
+from martwright.plans import result_sql, result_sql_names
 
 MODULES = ["onboarding", "adhoc", "web", "functions"]
 APPROXIMATE = {"approx_daily_visitors"}
@@ -20,17 +20,17 @@ def _job(name):
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in APPROXIMATE])
+@pytest.mark.parametrize("name", [n for n in result_sql_names() if n not in APPROXIMATE])
 def test_job_matches_sql(spark, data, name):
     base = support.data_dir(data)
-    support.assert_same(_job(name)(spark, base), support.duck(base), reference_sql(name))
+    support.assert_same(_job(name)(spark, base), support.duck(base), result_sql(name))
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_approx_daily_visitors_within_five_percent(spark, data):
     base = support.data_dir(data)
     got = {r.day: (r.visitors_estimate, r.events) for r in _job("approx_daily_visitors")(spark, base).collect()}
-    exact = support.duck(base).sql(reference_sql("approx_daily_visitors")).fetchall()
+    exact = support.duck(base).sql(result_sql("approx_daily_visitors")).fetchall()
     assert set(got) == {d for d, _, _ in exact}
     for day, visitors, events in exact:
         est, n = got[day]
