@@ -77,7 +77,9 @@ class WebModel:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self.stage("clean_events", web.clean_events(self.kept, self.context, self.rules))
+        cols = ["event_id", "event_name", "event_time", "page_view_id", *web.LANDING_COLUMNS,
+                "pp_yoffset_max", "br_viewheight", "doc_height"]
+        return self.stage("clean_events", web.clean_events(self.kept, self.context, self.rules).select(*cols))
 
     @cached_property
     def pv_details(self) -> DataFrame:
@@ -144,6 +146,15 @@ class WebModel:
         return self.stage("assigned_touches", attr.assign_touches(self.touches, self.conversions_staged))
 
 
+def write_by_day(channels: DataFrame, path: str) -> DataFrame:
+    """Write daily channels in one folder per local date (readers filtering on a day prune the rest).
+
+    The table is aggregated, so a day holds at most one row per channel combination: hashing
+    rows to tasks by day gives one file per day without a sampling pass and without a hot task.
+    """
+    return materialize_table(channels.repartition(F.col("local_date")), path, partition_by=["local_date"])
+
+
 def _model(spark: SparkSession, base: str) -> WebModel:
     return WebModel.from_sources(spark, base)
 
@@ -221,8 +232,8 @@ def channels_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily channels, written laid out by local date and returned as written."""
     m = _model(spark, base)
     run = new_run_dir(spark, "channels_daily")
-    return write_clustered(m.channels_daily, f"{run}/channels_daily", ["local_date"], [],
-                           partition_by=["local_date"]).select(*web.CHANNEL_DIMENSIONS, *web.CHANNEL_MEASURES)
+    return write_by_day(m.channels_daily, f"{run}/channels_daily").select(*web.CHANNEL_DIMENSIONS,
+                                                                          *web.CHANNEL_MEASURES)
 
 
 def session_channels(spark: SparkSession, base: str) -> DataFrame:
@@ -415,8 +426,7 @@ def write_web_model(m: WebModel, run: str) -> dict[str, DataFrame]:
         "page_views": materialize_table(m.page_views, f"{run}/page_views"),
         "sessions": materialize_table(m.sessions, f"{run}/sessions"),
         "web_users": materialize_table(m.users, f"{run}/web_users"),
-        "channels_daily": write_clustered(m.channels_daily, f"{run}/channels_daily", ["local_date"], [],
-                                          partition_by=["local_date"]),
+        "channels_daily": write_by_day(m.channels_daily, f"{run}/channels_daily"),
     }
     return out
 
