@@ -36,11 +36,13 @@ class WebModel:
 
     def __init__(self, spark: SparkSession, events: DataFrame, context: DataFrame,
                  rules: web.WebRules = web.DEFAULT_WEB_RULES,
-                 channel_mapping: dict[str, str] | None = None, stage_dir: str | None = None):
+                 channel_mapping: dict[str, str] | None = None, stage_dir: str | None = None,
+                 stage_kept: bool = False):
         use_utc(spark)
         self.spark, self.events, self.context, self.rules = spark, events, context, rules
         self.mapping = DEFAULT_CHANNEL_MAPPING if channel_mapping is None else channel_mapping
         self._stage_dir = stage_dir
+        self.stage_kept = stage_kept
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate once to the run's shared folder and read it back.
@@ -65,7 +67,9 @@ class WebModel:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return web.kept_events(self.dedup)
+        """Kept events; staged when the job reads them twice (clean events and identity)."""
+        kept = web.kept_events(self.dedup)
+        return self.stage("kept_events", kept) if self.stage_kept else kept
 
     @cached_property
     def kept_timed(self) -> DataFrame:
@@ -155,8 +159,8 @@ def write_by_day(channels: DataFrame, path: str) -> DataFrame:
     return materialize_table(channels.repartition(F.col("local_date")), path, partition_by=["local_date"])
 
 
-def _model(spark: SparkSession, base: str) -> WebModel:
-    return WebModel.from_sources(spark, base)
+def _model(spark: SparkSession, base: str, stage_kept: bool = False) -> WebModel:
+    return WebModel.from_sources(spark, base, stage_kept=stage_kept)
 
 
 # ---------------------------------------------------------------- events
@@ -230,7 +234,7 @@ def session_index_check(spark: SparkSession, base: str) -> DataFrame:
 
 def channels_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily channels, written laid out by local date and returned as written."""
-    m = _model(spark, base)
+    m = _model(spark, base, stage_kept=True)
     run = new_run_dir(spark, "channels_daily")
     return write_by_day(m.channels_daily, f"{run}/channels_daily").select(*web.CHANNEL_DIMENSIONS,
                                                                           *web.CHANNEL_MEASURES)
@@ -241,7 +245,7 @@ def session_channels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def campaigns_daily(spark: SparkSession, base: str) -> DataFrame:
-    return web.campaigns_daily(_model(spark, base).channel_sessions)
+    return web.campaigns_daily(_model(spark, base, stage_kept=True).channel_sessions)
 
 
 def content_performance(spark: SparkSession, base: str) -> DataFrame:
@@ -315,7 +319,7 @@ def stitched_user_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stitched_page_views(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base)
+    m = _model(spark, base, stage_kept=True)
     s = ident.stitch_users(m.page_views.drop("user_id") if "user_id" in m.page_views.columns else m.page_views,
                            m.identity)
     return s.select("page_view_id", "domain_userid", "page_view_start",
@@ -380,7 +384,7 @@ def custom_sessions(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- attribution
 
 def _single(spark: SparkSession, base: str, model: str) -> DataFrame:
-    m = _model(spark, base)
+    m = _model(spark, base, stage_kept=True)
     out = attr.single_touch(m.assigned, m.conversions_staged, model)
     return out.select("conversion_id", F.col("user").alias("attributed_user_id"), "converted_at",
                       F.col("touch_id").alias("domain_sessionid"), "channel", "credit")
@@ -395,7 +399,7 @@ def last_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _multi(spark: SparkSession, base: str, model: str) -> DataFrame:
-    m = _model(spark, base)
+    m = _model(spark, base, stage_kept=True)
     out = attr.multi_touch(m.assigned, m.conversions_staged, model, HALF_LIFE_DAYS)
     return out.select("conversion_id", F.col("touch_id").alias("domain_sessionid"), "channel", "credit")
 
@@ -409,7 +413,7 @@ def time_decay_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def markov_channel_attribution(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base)
+    m = _model(spark, base, stage_kept=True)
     return attr.markov_removal_effects(spark, m.assigned, m.conversions_staged, m.touches)
 
 
@@ -441,6 +445,6 @@ def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
 
 
 def web_model_build(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base)
+    m = _model(spark, base, stage_kept=True)
     run = new_run_dir(spark, "web_model_build")
     return table_counts(spark, write_web_model(m, run))
