@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators import quality as q
 from martwright.operators.quality import Rule
 from martwright.session import new_run_dir, use_utc
-from martwright.sources.catalog import read_source
+from martwright.sources.batch import load_batch
+from martwright.sources.catalog import conform, read_source, source_path
 
 RUN_TIME = datetime(2021, 7, 1)
 STATUSES = ["New", "Pending", "In Progress", "Completed", "Rejected", "Withdrawn"]
@@ -55,7 +56,7 @@ ONBOARDING_SUITE: dict[str, list[Rule]] = {
 def validation_suite_run(spark: SparkSession, base: str) -> DataFrame:
     """Run the onboarding suite over the five sources; store and return one row per rule."""
     use_utc(spark)
-    batches = {t: read_source(spark, base, t) for t in ONBOARDING_SUITE}
+    batches = {t: conform(load_batch(spark, path=source_path(base, t)), t) for t in ONBOARDING_SUITE}
     results = q.validate_suite(batches, ONBOARDING_SUITE, "onboarding_sources", RUN_TIME)
     run = new_run_dir(spark, "validation_suite_run")
     return q.store_validation_results(results, f"{run}/validation_results")
