@@ -307,6 +307,32 @@ def engaged_sessions(sessions_df: DataFrame, condition: Column | None = None) ->
                               flag_condition(cond).alias("user_engaged"))
 
 
+# Funnel steps as (event name, result column), in the order a visitor moves through them.
+FUNNEL_STEPS = [
+    ("page_view", "page_view_sessions"),
+    ("change_form", "form_change_sessions"),
+    ("submit_form", "form_submit_sessions"),
+    ("transaction", "transaction_sessions"),
+]
+
+
+def session_funnel(sess_details: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per local day of session start and landing page: sessions, and sessions with at least
+    one event of each funnel step (an event counts for the session it carries).
+
+    The step flags are aggregated per session map-side before the shuffle, so a session or a
+    landing page holding a large share of events only adds rows to partial aggregates.
+    """
+    flags = clean.filter(F.col("domain_sessionid").isNotNull()).groupBy("domain_sessionid").agg(
+        *[F.bool_or(F.col("event_name") == name).alias(f"__{col}") for name, col in FUNNEL_STEPS])
+    s = sess_details.select("domain_sessionid", "landing_page_url",
+                            local_date("session_start", "os_timezone").alias("local_date"))
+    j = s.join(flags, "domain_sessionid", "left")
+    steps = [F.count_if(F.coalesce(F.col(f"__{col}"), F.lit(False))).alias(col) for _, col in FUNNEL_STEPS]
+    return j.groupBy("local_date", "landing_page_url").agg(F.count(F.lit(1)).alias("sessions"), *steps) \
+        .withColumn("conversion_rate", F.col("transaction_sessions") / F.col("sessions"))
+
+
 # ---------------------------------------------------------------- content and interactions
 
 def content_performance(pv_details: DataFrame, clean: DataFrame) -> DataFrame:

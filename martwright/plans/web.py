@@ -240,6 +240,12 @@ def channels_daily(spark: SparkSession, base: str) -> DataFrame:
                                                                           *web.CHANNEL_MEASURES)
 
 
+def session_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """How far sessions get: page view, form change, form submit, transaction, by landing page and day."""
+    m = _model(spark, base)
+    return web.session_funnel(m.session_details, m.clean)
+
+
 def session_channels(spark: SparkSession, base: str) -> DataFrame:
     return _model(spark, base).session_channels
 
