@@ -289,16 +289,50 @@ def channel_mapping(spark: SparkSession, mapping: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(sorted(mapping.items()), "referer_url_host string, channel string")
 
 
-def session_channels(sessions_df: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Channel from a referrer-host mapping, else the session's referer medium.
+def session_channels(sessions_df: DataFrame, mapping: DataFrame | dict[str, str]) -> DataFrame:
+    """Channel from a referrer-host mapping, else the session's referer medium (see ``with_channel``)."""
+    return with_channel(sessions_df, mapping).select("domain_sessionid", "referer_url_host", "channel")
 
-    The mapping is supplied by the user and small; Spark broadcasts it when its
-    estimated size is under the broadcast threshold and shuffles it otherwise.
+
+def with_channel(sessions_df: DataFrame, mapping: DataFrame | dict[str, str]) -> DataFrame:
+    """Sessions with ``channel``: the mapped referrer host's channel, else the referer medium.
+
+    A mapping held in memory as a dict is applied as a literal map lookup inside the
+    projection: no join, no shuffle of the sessions. A mapping given as a table is joined;
+    Spark broadcasts it when its estimated size is under the broadcast threshold and
+    shuffles it otherwise.
     """
+    if isinstance(mapping, dict):
+        lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv]) if mapping \
+            else F.create_map().cast("map<string,string>")
+        mapped = F.when(F.col("referer_url_host").isNotNull(),
+                        F.element_at(lookup, F.col("referer_url_host")))
+        return sessions_df.withColumn("channel", F.coalesce(mapped, F.col("referer_medium")))
     m = mapping.select(F.col("referer_url_host").alias("__h"), F.col("channel").alias("__c"))
     j = sessions_df.join(m, sessions_df["referer_url_host"] == m["__h"], "left")
-    return j.select("domain_sessionid", "referer_url_host",
-                    F.coalesce(F.col("__c"), F.col("referer_medium")).alias("channel"))
+    return j.withColumn("channel", F.coalesce(F.col("__c"), F.col("referer_medium"))).drop("__h", "__c")
+
+
+def channel_revenue_daily(sess_details: DataFrame, clean: DataFrame,
+                          mapping: DataFrame | dict[str, str]) -> DataFrame:
+    """Per local day of session start and acquisition channel: sessions, converting sessions,
+    transactions and revenue (sum of ``tr_total``); a transaction counts for the session it carries.
+
+    Transactions are summed per session map-side before the shuffle; the channel is attached
+    to the session rows themselves (``with_channel``), so sessions are never joined with
+    themselves.
+    """
+    tx = (clean.filter((F.col("event_name") == "transaction") & F.col("domain_sessionid").isNotNull())
+          .groupBy("domain_sessionid")
+          .agg(F.count(F.lit(1)).alias("__n"), F.sum("tr_total").alias("__revenue")))
+    s = with_channel(sess_details.select("domain_sessionid", "referer_url_host", "referer_medium",
+                                         local_date("session_start", "os_timezone").alias("local_date")),
+                     mapping)
+    j = s.join(tx, "domain_sessionid", "left")
+    return j.groupBy("local_date", "channel").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("__n").alias("converting_sessions"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("transactions"),
+        F.sum("__revenue").alias("revenue"))
 
 
 def engaged_sessions(sessions_df: DataFrame, condition: Column | None = None) -> DataFrame:

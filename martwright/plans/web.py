@@ -82,7 +82,7 @@ class WebModel:
     @cached_property
     def clean(self) -> DataFrame:
         cols = ["event_id", "event_name", "event_time", "page_view_id", *web.LANDING_COLUMNS,
-                "pp_yoffset_max", "br_viewheight", "doc_height"]
+                "pp_yoffset_max", "br_viewheight", "doc_height", "tr_total"]
         return self.stage("clean_events", web.clean_events(self.kept, self.context, self.rules).select(*cols))
 
     @cached_property
@@ -119,7 +119,7 @@ class WebModel:
 
     @cached_property
     def session_channels(self) -> DataFrame:
-        return web.session_channels(self.sessions, web.channel_mapping(self.spark, self.mapping))
+        return web.session_channels(self.sessions, self.mapping)
 
     @cached_property
     def conversions(self) -> DataFrame:
@@ -246,6 +246,12 @@ def session_funnel(spark: SparkSession, base: str) -> DataFrame:
     return web.session_funnel(m.session_details, m.clean)
 
 
+def channel_revenue_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and converting sessions by local day and acquisition channel."""
+    m = _model(spark, base)
+    return web.channel_revenue_daily(m.session_details, m.clean, m.mapping)
+
+
 def session_channels(spark: SparkSession, base: str) -> DataFrame:
     return _model(spark, base).session_channels
 

@@ -11,7 +11,7 @@ from martwright.operators import identity as ident
 from martwright.operators import onboarding as ob
 from martwright.operators import quality as q
 from martwright.operators import relational as rel
-from martwright.operators.web import conform_columns
+from martwright.operators.web import channel_mapping, conform_columns, session_channels
 
 T = dt.datetime
 
@@ -188,3 +188,18 @@ def test_connected_components_brute_force(spark):
         groups.setdefault(find(n), []).append(n)
     want = {n: min(g) for g in groups.values() for n in g}
     assert got == want
+
+
+def test_session_channels_dict_equals_table(spark):
+    sessions = spark.createDataFrame(
+        [("s1", "search.example", "search"), ("s2", "other.example", "unknown"), ("s3", None, "direct"),
+         ("s4", "mail.example", None), ("s5", "search.example", None)],
+        "domain_sessionid string, referer_url_host string, referer_medium string")
+    mapping = {"search.example": "Search", "mail.example": "Email"}
+    # An empty dict maps nothing, like a table whose one host never occurs.
+    for as_dict, as_table in ((mapping, mapping), ({}, {"absent.example": "None"})):
+        by_dict = sorted(map(tuple, session_channels(sessions, as_dict).collect()))
+        by_table = sorted(map(tuple, session_channels(sessions, channel_mapping(spark, as_table)).collect()))
+        assert by_dict == by_table
+    got = dict((r.domain_sessionid, r.channel) for r in session_channels(sessions, mapping).collect())
+    assert got == {"s1": "Search", "s2": "unknown", "s3": "direct", "s4": "Email", "s5": "Search"}
