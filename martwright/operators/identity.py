@@ -54,8 +54,8 @@ def stitch_users(events: DataFrame, identity: DataFrame, device_key: str = "doma
     return j.withColumn("attributed_user_id", F.coalesce(F.col("stitched_user_id"), F.col(device_key)))
 
 
-def connected_components(edges: DataFrame, checkpoint=None, max_rounds: int = 64) -> DataFrame:
-    """Connected components of an undirected graph given as ``(src, dst)`` string edges.
+def connected_components(edges: DataFrame, checkpoint=None) -> DataFrame:
+    """Connected components of an undirected graph given as ``(src, dst)`` edges of any ordered type.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) until the edge set stops changing;
@@ -64,33 +64,27 @@ def connected_components(edges: DataFrame, checkpoint=None, max_rounds: int = 64
     the edge set is checkpointed each round so the plan does not grow with the rounds.
     Returns ``(node, component)`` for every node that appears in an edge.
     """
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
-    e = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     save = checkpoint or (lambda df: df.checkpoint())
-    e = save(e)
-    for _ in range(max_rounds):
-        # large star: link each strictly larger neighbour to the least node of the neighbourhood
-        m = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = e.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.unionByName(large.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct() \
-            .filter(F.col("u") != F.col("v"))
-        # small star: link the node and its smaller neighbours to the least of them
-        low = large.filter(F.col("v") < F.col("u"))
-        m2 = low.groupBy("u").agg(F.min("v").alias("m"))
-        small = low.join(m2, "u").select(F.col("v").alias("a"), F.col("m").alias("b")) \
-            .unionByName(m2.select(F.col("u").alias("a"), F.col("m").alias("b")))
-        small = small.filter(F.col("a") != F.col("b"))
-        nxt = small.select(F.col("a").alias("u"), F.col("b").alias("v")) \
-            .unionByName(small.select(F.col("b").alias("u"), F.col("a").alias("v"))).distinct()
-        nxt = save(nxt)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+    u, v = F.col("u"), F.col("v")
+    # each edge is kept once, from its larger to its smaller node
+    e = save(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).filter(u != v).distinct())
+    before = None
+    while True:
+        state = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    comp = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
-    return comp.select(F.col("u").alias("node"), "component")
+        before = state
+        # large star: link each larger neighbour to the least node of the neighbourhood
+        both = e.unionByName(e.select(v.alias("u"), u.alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = both.join(least, "u").filter(v > u).select(v.alias("u"), F.col("m").alias("v")).distinct()
+        # small star: link the node and its smaller neighbours to the least of them
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(v.alias("u"), F.col("m").alias("v")).unionByName(low.select("u", F.col("m").alias("v")))
+        e = save(small.filter(u != v).distinct())
+    comp = e.groupBy("u").agg(F.min("v").alias("component"))
+    roots = e.select(v.alias("node")).distinct()
+    return comp.select(u.alias("node"), "component").unionByName(roots.select("node", F.col("node").alias("component")))
 
 
 def device_clusters(events: DataFrame, device_key: str = "domain_userid", user_col: str = "user_id",
