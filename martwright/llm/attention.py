@@ -6,7 +6,7 @@ occur alike, which tells languages and styles apart. It is trained in numpy on a
 are read in overlapping windows: each scores its second half and only looks at the first, so every subword is
 scored once with at least half a window of context, many windows in one batched product.
 
-A word's chance is the mean of two: the product of its subwords' chances, and its share in the word counts of
+A word's chance is a weighted mean of two: the product of its subwords' chances, and its share in the word counts of
 the whole training corpus. The counts of frequent words, a bounded number, travel to the texts; the few
 rare words of each text travel to the counts.
 """
@@ -32,6 +32,10 @@ GROUPS, WIDTH = 64, 16
 #: A window's scored half, and as many positions before it.
 HALF = 16
 FIT_ROWS, FIT_LETTERS = 3000, 20_000
+#: Least steps of the training.
+STEPS = 500
+#: Weight of the subwords' chance against the word's share in the corpus.
+SUBWORD_WEIGHT = 0.8
 #: How far before each scored position each position of its window lies; negative ones are yet to come.
 BACK = np.arange(HALF)[:, None] + HALF - np.arange(2 * HALF)[None, :]
 #: Words whose counts are sent to every task at most.
@@ -143,12 +147,13 @@ def alike(pairs: np.ndarray, rng: np.random.Generator) -> np.ndarray:
 
 
 def train(model: AttentionModel, last: np.ndarray, following: np.ndarray, text: np.ndarray, batch: int = 4096) -> None:
-    """One pass of Adam over the positions, changing the attention layer's tables in place."""
+    """Adam over the positions, small samples several times, changing the attention layer's tables in place."""
     tables = [model.query, model.key, model.value, model.distance, model.out]
     moments = [(np.zeros_like(t), np.zeros_like(t)) for t in tables]
-    steps = len(last) // batch
+    batches = len(last) // batch
+    steps = max(batches, STEPS) if batches else 0
     for step in range(steps):
-        at = slice(step * batch, (step + 1) * batch)
+        at = slice(step % batches * batch, (step % batches + 1) * batch)
         own, group = last[at], model.group[following[at]]
         weights, total, gathered, seen, asked = attend(model, own, text[at])
         weights /= total
@@ -178,6 +183,11 @@ def train(model: AttentionModel, last: np.ndarray, following: np.ndarray, text:
     np.clip(model.distance, -20, 20, out=model.distance)
 
 
+def blend(share, chance):
+    """A word's chance from its share in the corpus and the chance of its subwords; for numbers and columns."""
+    return share * (1 - SUBWORD_WEIGHT) + chance * SUBWORD_WEIGHT
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (a 64-bit hash) and ``n`` of all words of the texts, summed in each batch first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,14 +243,14 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_path: str) -> D
                 share = (c + 1) / space
                 owner = np.repeat(np.arange(len(some)), np.diff(bounds))
                 base = np.where(rare, 0, np.log10(share))
-                mixed = np.where(rare, 0, np.log10((share * (c > 0) + 10.0 ** chances) / 2))
+                mixed = np.where(rare, 0, np.log10(blend(share * (c > 0), 10.0 ** chances)))
                 sums = [np.bincount(owner, w, minlength=len(some)) for w in (c > 0, base, mixed)]
                 last = (ends + 1) / space
                 places = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=len(some)))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(number + np.arange(len(some))), some.column(0), some.column(2),
                     pa.array(np.diff(bounds) + 1), pa.array(sums[0].astype(np.int64) + (ends > 0)),
-                    pa.array(sums[1] + np.log10(last)), pa.array(sums[2] + np.log10((last * (ends > 0) + 10.0 ** end) / 2)),
+                    pa.array(sums[1] + np.log10(last)), pa.array(sums[2] + np.log10(blend(last * (ends > 0), 10.0 ** end))),
                     pa.ListArray.from_arrays(places, pa.array(found[rare].view(np.int64))),
                     pa.ListArray.from_arrays(places, pa.array(chances[rare].astype(np.float32)))], names)
                 number += len(some)
@@ -256,7 +266,7 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_path: str) -> D
         .select("row", F.col("r.rare").alias("word"), F.col("r.chances").alias("chance")) \
         .join(counts.filter(F.col("n") < least), "word", "left") \
         .groupBy("row").agg(F.sum((c > 0).cast("long")).alias("more_known"), F.sum(F.log10(share)).alias("more_base"),
-                            F.sum(F.log10((F.when(c > 0, share).otherwise(0.0) + F.pow(F.lit(10.0), "chance")) / 2)).alias("more"))
+                            F.sum(F.log10(blend(F.when(c > 0, share).otherwise(0.0), F.pow(F.lit(10.0), "chance")))).alias("more"))
     add = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return scored.drop("rare", "chances").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", add("n_known", "more_known").alias("n_known"),
