@@ -6,7 +6,7 @@ share those shingles and their order. Several sketches with own hashes make it a
 of the required similarity share some.
 
 Documents that share a sketch are not all compared. In each such group, ordered by length, a document is
-compared with the first one and with its two neighbours before it. A group of true copies is then joined through
+compared with the first one and with the one before it. A group of true copies is then joined through
 its first member, and other similar pairs meet as neighbours in one of the many groups that they share.
 
 A compared pair is linked if a banded alignment of the shingles finds them similar: the shingles that both
@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.bloom_dedup import FILTER_WORDS
-from martwright.llm.tables import staged
+from martwright.llm.tables import flag_ids, staged, without_ids
 from martwright.llm.words import mixed, word_hashes
 from martwright.operators.identity import connected_components
 
@@ -125,10 +124,10 @@ def text_sketches(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` that share a sketch and are first or close neighbours in its group."""
+    """Distinct pairs ``a``, ``b`` that share a sketch and are first or neighbours in its group."""
     rows = sketches.select("doc_id", "n", F.explode("keys").alias("key"))
     group = Window.partitionBy("key").orderBy("n", "doc_id")
-    near = F.array(F.first("doc_id").over(group), F.lag("doc_id", 1).over(group), F.lag("doc_id", 2).over(group))
+    near = F.array(F.first("doc_id").over(group), F.lag("doc_id").over(group))
     pairs = rows.select("doc_id", near.alias("near")).filter(F.get("near", F.lit(1)).isNotNull())
     return pairs.select("doc_id", F.explode("near").alias("other")).filter("other is not null and other != doc_id") \
         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
@@ -153,7 +152,7 @@ def linked_pairs(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> Data
                 yield batch.select(["a", "b"]).filter(good)
 
     likely_pairs = staged(both.mapInArrow(likely, f"a {kind}, b {kind}"), "likely-pairs")
-    wanted = likely_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = likely_pairs.select(F.col("a").alias("id")).union(likely_pairs.select("b")).distinct()
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,13 +164,9 @@ def linked_pairs(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> Data
                        for s, e in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(raw, pa.binary())], ["id", "codes"])
 
-    # a small filter of the wanted ids keeps other texts out of the shuffle
-    word, bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_WORDS)), F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(F.xxhash64("id"), 40).bitwiseAND(F.lit(63)).cast("int"))
-    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("set"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").withColumn("word", word).withColumn("bit", bit) \
-        .join(F.broadcast(words), "word").filter(F.col("set").bitwiseAND(F.col("bit")) != 0).select("id", "text") \
-        .join(wanted, "id", "left_semi")
+    # an inner join: Spark would move a semi-join below the filter and shuffle all texts
+    texts = flag_ids(docs.select("doc_id", "text"), wanted, "wanted").filter("wanted") \
+        .join(wanted, F.col("doc_id") == F.col("id")).select("id", "text")
     codes = staged(texts.mapInArrow(code, f"id {kind}, codes binary"), "shingle-codes")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,5 +205,4 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class, that of the least id; columns are as they were."""
     classes = near_duplicate_classes(docs)
-    gone = classes.filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, classes.filter("doc_id != class_id").select("doc_id"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.session import new_run_dir
@@ -52,3 +52,34 @@ def keep_texts(docs: DataFrame, judge: Callable[[pa.Array], np.ndarray]) -> Data
 
     at = docs.columns.index("text")
     return docs.mapInArrow(run, docs.schema)
+
+
+#: 64-bit words of an id filter, and so the most rows that are broadcast: about 16 MB.
+FILTER_WORDS = 1 << 20
+
+
+def flag_ids(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the column ``name``: false only where ``ids`` (one column) lacks the row's ``doc_id``.
+
+    The test is a broadcast filter of bounded size, so rows can be set apart before a join shuffles the rest.
+    """
+    def word(c: str) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(FILTER_WORDS))
+
+    def bit(c: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"),
+                               F.shiftrightunsigned(F.xxhash64(c), 40).bitwiseAND(F.lit(63)).cast("int"))
+
+    own = ids.columns[0]
+    words = ids.groupBy(word(own).alias("__word")).agg(F.bit_or(bit(own)).alias("__set"))
+    hit = F.coalesce(F.col("__set").bitwiseAND(bit("doc_id")) != 0, F.lit(False))
+    return docs.withColumn("__at", word("doc_id")).join(F.broadcast(words), F.col("__at") == F.col("__word"), "left") \
+        .withColumn(name, hit).drop("__at", "__word", "__set")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not among ``ids``; rows that are surely kept are not shuffled."""
+    gone = ids.select(F.col(ids.columns[0]).alias("__gone")).distinct()
+    marked = flag_ids(docs, gone, "__maybe")
+    rest = marked.filter("__maybe").join(gone, F.col("doc_id") == F.col("__gone"), "left").filter("__gone is null")
+    return marked.filter("not __maybe").select(*docs.columns).unionByName(rest.select(*docs.columns))
