@@ -111,15 +111,19 @@ def markov_removal_effects(spark: SparkSession, assigned: DataFrame, conversions
                                        F.max(F.col("conversion_id").isNotNull()).alias("conv"))
     ends = last.select("src", F.when(F.col("conv"), "(conversion)").otherwise("(null)").alias("dst"))
     counts = trans.unionByName(ends).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.collect()
+    rows = [tuple(r) for r in counts.collect()]
     total_conv = conversions.count()
+    # conversions without a touch came directly
+    untouched = total_conv - steps.select("conversion_id").filter("conversion_id is not null").distinct().count()
+    if untouched:
+        rows += [("(start)", "direct", untouched), ("direct", "(conversion)", untouched)]
     special = {"(start)", "(conversion)", "(null)"}
-    channels = sorted(({r.src for r in rows} | {r.dst for r in rows}) - special)
+    channels = sorted(({r[0] for r in rows} | {r[1] for r in rows}) - special)
     states = ["(start)"] + channels + ["(conversion)", "(null)"]
     idx = {s: i for i, s in enumerate(states)}
     m = np.zeros((len(states), len(states)))
-    for r in rows:
-        m[idx[r.src], idx[r.dst]] += r.n
+    for src, dst, n in rows:
+        m[idx[src], idx[dst]] += n
     sums = m.sum(axis=1, keepdims=True)
     p = np.divide(m, sums, out=np.zeros_like(m), where=sums > 0)
 

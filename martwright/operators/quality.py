@@ -10,9 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.times import wall_time
+
 KEY_TEST_SCHEMA = "table_name string, column_name string, test string, failing bigint, passed boolean"
 
 
@@ -62,7 +64,7 @@ def freshness(tables: dict[str, tuple[DataFrame, str]], as_of: datetime,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = wall_time(as_of)
     micros = F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(F.col("newest").cast("timestamp"))
     age = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return out.select(
@@ -150,17 +152,17 @@ def validate_suite(batches: dict[str, DataFrame], suite: dict[str, list[Rule]],
         out = out.unionByName(p)
     success = F.col("unexpected") == 0
     return out.select(
-        F.lit(run_name).alias("run_name"), F.lit(run_time).cast("timestamp_ntz").alias("run_time"),
+        F.lit(run_name).alias("run_name"), wall_time(run_time).alias("run_time"),
         "table_name", "rule", "kind", "column_name", "tier", "element_count", "unexpected",
         success.alias("success"),
         F.when(success, "pass").when(F.col("tier") == "warning", "warn").otherwise("fail").alias("status"))
 
 
 def store_validation_results(results: DataFrame, path: str) -> DataFrame:
-    """Append results partitioned by run name; re-running a run replaces its partition only."""
+    """Append results partitioned by run name and time; repeating one run replaces its own rows only."""
     (results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_name").parquet(path))
-    return results.sparkSession.read.parquet(path)
+     .partitionBy("run_name", "run_time").parquet(path))
+    return results.sparkSession.read.schema(results.schema).parquet(path)
 
 
 def quality_report(results: DataFrame) -> DataFrame:
@@ -170,12 +172,3 @@ def quality_report(results: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "pass").alias("passed"),
         F.count_if(F.col("status") == "warn").alias("warned"),
         F.count_if(F.col("status") == "fail").alias("failed"))
-
-
-def profile_columns(df: DataFrame) -> DataFrame:
-    from martwright.operators.changelog import text_profile
-    return text_profile(df)
-
-
-def empty_results(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], KEY_TEST_SCHEMA)

@@ -12,9 +12,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.times import wall_time
+
 
 def stage_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a source unchanged as a named temporary view."""
@@ -28,7 +31,8 @@ def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # an empty partitioned table has no file to read a schema from
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_clustered(df: DataFrame, path: str, dist_key: list[str], sort_key: list[str],
@@ -54,7 +58,7 @@ def changed_since(source: DataFrame, ts_col: str, mark, lookback=None) -> DataFr
     """
     if mark is None:
         return source
-    bound = F.lit(mark)
+    bound = wall_time(mark) if isinstance(mark, datetime) else F.lit(mark)
     if lookback is not None:
         bound = bound - F.lit(lookback)
     return source.filter(F.col(ts_col) >= bound)
@@ -85,8 +89,11 @@ class VersionedTable:
     def _manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.manifest_path)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            # only a missing manifest means that nothing was published; a damaged one must not pass for it
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def current(self) -> dict | None:
         """The manifest row of the current version, or None before the first publish."""
