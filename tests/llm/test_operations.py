@@ -172,8 +172,8 @@ def test_toxic_words_are_found_with_gaps_and_insertions():
 
 
 def test_quality_is_told_by_form(docs):
-    # made-up good prose, and bad text that repeats words or strings signs together
-    sentences = lambda i: ". ".join(s.capitalize() for s in prose(i, 80).split(" ba ")) + "."
+    # made-up good prose in sentences of a few words, and bad text that repeats words or strings signs together
+    sentences = lambda i: " ".join(prose(97 * i + k, 5 + (i + k) % 6).capitalize() + "." for k in range(10))
     bad = lambda i: " ".join(w + "%%%" for w in prose(i, 80).split()) if i // 6 % 2 else " ".join([prose(i, 1)] * 60)
     model = quality.fit([sentences(i) if i % 3 else bad(i) for i in range(300)], np.array([i % 3 > 0 for i in range(300)]))
     good, poor = (quality.scores(model, pa.array([f(1000 + i) for i in range(60)])) for f in (sentences, bad))
