@@ -36,12 +36,6 @@ def flag_condition(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def bot_pattern(tokens=None) -> str:
-    """One regular expression matching any token as a literal substring (Java \\Q..\\E quoting)."""
-    tokens = DEFAULT_BOT_TOKENS if tokens is None else tokens
-    return "|".join("\\Q" + t + "\\E" for t in tokens)
-
-
 def is_bot(col="useragent", tokens=None) -> Column:
     """True when the user agent contains any bot token; a NULL agent is not a bot.
 
@@ -56,9 +50,18 @@ def is_bot(col="useragent", tokens=None) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
+def parsed_json(col) -> Column:
+    """A text as a variant, NULL unless the whole text is one valid JSON value.
+
+    The parser stops after the first value and ignores what follows; inside brackets it doesn't.
+    """
+    text = F.try_parse_json(F.concat(F.lit("["), _c(col), F.lit("]")))
+    return F.when(F.try_variant_get(text, "$[1]", "variant").isNull(), F.try_variant_get(text, "$[0]", "variant"))
+
+
 def json_field(col, path: str, data_type: str = "string") -> Column:
-    """A field of a JSON text column, NULL when absent, unparsable or of another type."""
-    value = F.get_json_object(_c(col), path)
+    """A field of a JSON text column, NULL when absent, of another type, or the text is not valid JSON."""
+    value = F.when(parsed_json(col).isNotNull(), F.get_json_object(_c(col), path))
     return value if data_type == "string" else value.try_cast(data_type)
 
 

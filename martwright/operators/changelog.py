@@ -10,9 +10,7 @@ never gathered into one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import as_text, surrogate_key
@@ -49,11 +47,6 @@ def first_time_with(value_col: str, status_value: str, status="status") -> Colum
     return F.min(F.when(F.col(status) == F.lit(status_value), F.col(value_col)))
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Each distinct row once; NULL equals NULL."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def event_progress(log: DataFrame, key: str = "application_id", modified="modified_at",
                    created="created_at", status="status", number_col="change_number") -> DataFrame:
     """Number each entity's distinct changes from 1 in change order.
@@ -68,6 +61,56 @@ def event_progress(log: DataFrame, key: str = "application_id", modified="modifi
     return scanned.withColumn(number_col, F.col("cum___one").cast("int")).drop("__one", "cum___one")
 
 
+def _month(ts: Column) -> Column:
+    return F.year(ts) * 12 + F.month(ts)
+
+
+def status_stays(log: DataFrame, key: str = "application_id") -> DataFrame:
+    """Each stretch of consecutive changes with one status: ``status``, ``since``, ``next_status``, ``until``.
+
+    ``next_status`` and ``until`` are NULL for the stay an entity is still in.
+    """
+    changes = log.select(key, change_at().alias("since"), F.col("modified_at").isNotNull().alias("__changed"),
+                         "status").distinct().withColumnRenamed("__changed", "changed")
+    order = [F.col("since"), F.col("changed"), F.col("status")]
+    starts = ordered_scan(changes, [key], order, _month(F.col("since")), lag=["status"]) \
+        .filter(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status"))).drop("prev_status")
+    moves = ordered_scan(starts, [key], order, _month(F.col("since")), lag=["status", "since"]) \
+        .filter(F.col("prev_status").isNotNull()) \
+        .select(key, F.col("prev_status").alias("status"), F.col("prev_since").alias("since"),
+                F.col("status").alias("next_status"), F.col("since").alias("until"))
+    still = starts.groupBy(key).agg(F.max_by(F.struct("status", "since"), F.struct(*order)).alias("l")) \
+        .select(key, "l.*", F.lit(None).cast("string").alias("next_status"),
+                F.lit(None).cast("timestamp_ntz").alias("until"))
+    return moves.unionByName(still)
+
+
+def status_daily(log: DataFrame, key: str = "application_id") -> DataFrame:
+    """Entities in each status at the end of every day, and those that had another status the day before.
+
+    A change of status adds one to its status from that day and takes one from the status before; the
+    running sum of these per status is the count, so no entity is repeated for each day it waits.
+    """
+    order = F.struct(change_at(), F.col("modified_at").isNotNull(), F.col("status"))
+    daily = log.groupBy(key, F.to_date(change_at()).alias("day")).agg(F.max_by("status", order).alias("status"))
+    moved = ordered_scan(daily, [key], [F.col("day")], _month(F.col("day")), lag=["status"]) \
+        .filter(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status")))
+    one, none = F.lit(1), F.lit(0)
+    steps = moved.select("day", F.explode(F.array(
+        F.struct(F.col("status").alias("status"), one.alias("step"), one.alias("entered")),
+        F.struct(F.col("prev_status").alias("status"), F.lit(-1).alias("step"), none.alias("entered")))).alias("s")) \
+        .select("day", "s.*").filter(F.col("status").isNotNull()) \
+        .groupBy("status", "day").agg(F.sum("step").alias("step"), F.sum("entered").alias("entered"))
+    last_day = log.agg(F.max(F.to_date(change_at())).alias("d")).scalar()
+    by_day = Window.partitionBy("status").orderBy("day")  # one row per status and day
+    spans = steps.withColumn("applications", F.sum("step").over(by_day)) \
+        .withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day)) \
+        .filter("applications > 0")
+    return spans.select(F.explode(F.sequence("day", "until")).alias("on"), "day", "status", "applications", "entered") \
+        .select(F.col("on").alias("day"), "status", "applications",
+                F.when(F.col("on") == F.col("day"), F.col("entered")).otherwise(0).cast("bigint").alias("entered"))
+
+
 def change_keys(log: DataFrame, key: str = "application_id", modified="modified_at") -> DataFrame:
     """Surrogate key per (key, modified_at) with row and distinct-row counts."""
     types = dict((f.name, f.dataType) for f in log.schema.fields)

@@ -10,7 +10,7 @@ new login re-attributes history by a join, without rewriting events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.web import event_time
@@ -46,6 +46,24 @@ def merge_identity_maps(previous: DataFrame | None, latest: DataFrame, device_ke
     return both.groupBy(device_key).agg(best.alias("m")).select(device_key, *[f"m.{c}" for c in value_cols])
 
 
+def identity_history(events: DataFrame, device_key: str = "domain_userid", user_col: str = "user_id") -> DataFrame:
+    """The device-to-user map of every day: one row per device and unbroken span of days with one user.
+
+    ``valid_to`` is the span's last day, NULL while it is open. A day counts by its last event by
+    (event time, event id), so a user replaced within the day leaves no row.
+    """
+    t = event_time()
+    daily = events.filter(F.col(device_key).isNotNull() & F.col(user_col).isNotNull()) \
+        .groupBy(device_key, F.to_date(t).alias("day")) \
+        .agg(F.max_by(F.col(user_col), F.struct(t, F.col("event_id"))).alias("user_id"))
+    # at most one row per device and day reaches the windows
+    device = Window.partitionBy(device_key).orderBy("day")
+    starts = daily.withColumn("__before", F.lag("user_id").over(device)) \
+        .filter(F.col("__before").isNull() | (F.col("__before") != F.col("user_id")))
+    return starts.select(device_key, F.col("day").alias("valid_from"),
+                         F.date_sub(F.lead("day").over(device), 1).alias("valid_to"), "user_id")
+
+
 def stitch_users(events: DataFrame, identity: DataFrame, device_key: str = "domain_userid") -> DataFrame:
     """Events of known devices with ``stitched_user_id`` and ``attributed_user_id``."""
     ids = identity.select(F.col(device_key).alias("__d"), F.col("user_id").alias("stitched_user_id"))

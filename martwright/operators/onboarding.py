@@ -17,7 +17,7 @@ from martwright.functions.business_time import (
     business_days_between, business_hours_between, elapsed, roll_to_business_start,
 )
 from martwright.operators.changelog import (
-    change_at, change_order, event_progress, first_time_with, latest, latest_non_null,
+    change_at, change_order, event_progress, first_time_with, latest, latest_non_null, status_stays,
 )
 
 KEY = "application_id"
@@ -255,6 +255,30 @@ def monthly_report(mart: DataFrame, complete_status: str = "Completed") -> DataF
         F.avg("days_to_onboard").alias("avg_days_to_onboard"))
 
 
+def review_breaches(mart: DataFrame, threshold: int) -> DataFrame:
+    """Applications whose first review took more than ``threshold`` business hours."""
+    return mart.filter(F.col("hours_to_initial_review") > threshold) \
+        .select(KEY, "sales_rep_name", "region", "hours_to_initial_review")
+
+
+def review_breach_report(mart: DataFrame, threshold: int) -> DataFrame:
+    """Reviewed and late applications by sales rep and region."""
+    hours = F.col("hours_to_initial_review")
+    return mart.groupBy("sales_rep_name", "region").agg(
+        F.count(F.lit(1)).alias("applications"), F.count(hours).alias("reviewed"),
+        F.count_if(hours > threshold).alias("breaches"),
+        F.try_divide(F.count_if(hours > threshold), F.count(hours)).alias("breach_share"),
+        F.max(hours).alias("longest_hours"))
+
+
+def status_transitions(log: DataFrame, rules: OnboardingRules = DEFAULT_RULES) -> DataFrame:
+    """Moves from each status to the next, with the business hours spent before moving on."""
+    hours = business_hours_between("since", "until", rules.open_hour, rules.close_hour)
+    return status_stays(log).withColumn("hours", hours).groupBy("status", "next_status").agg(
+        F.count(F.lit(1)).alias("stays"), F.count_distinct(KEY).alias("applications"),
+        F.avg("hours").alias("avg_biz_hours"), F.max("hours").alias("max_biz_hours"))
+
+
 def country_resolution(log: DataFrame, countries: DataFrame) -> DataFrame:
     """Every distinct country text in the log with the country it resolves to."""
     values = log.groupBy("country").agg(F.count_distinct(KEY).alias("applications"))

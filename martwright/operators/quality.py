@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.times import wall_time
@@ -172,3 +172,33 @@ def quality_report(results: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "pass").alias("passed"),
         F.count_if(F.col("status") == "warn").alias("warned"),
         F.count_if(F.col("status") == "fail").alias("failed"))
+
+
+def load_metrics(batches: DataFrame, run: str) -> DataFrame:
+    """Per run: its row count and each column's share of NULLs, as rows ``metric`` and ``value``."""
+    cols = [c for c in batches.columns if c != run]
+    rows = F.count(F.lit(1)).cast("double")
+    wide = batches.groupBy(run).agg(rows.alias("row_count"),
+                                    *[(F.count_if(F.col(c).isNull()) / rows).alias(f"null_share:{c}") for c in cols])
+    return wide.unpivot([run], ["row_count", *[f"`null_share:{c}`" for c in cols]], "metric", "value")
+
+
+def store_load_metrics(metrics: DataFrame, run: str, path: str) -> DataFrame:
+    """Store metrics by run and return those of all runs; validating a run again replaces its own rows."""
+    (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(run).parquet(path))
+    return metrics.sparkSession.read.schema(metrics.schema).parquet(path)
+
+
+def compare_with_last_run(stored: DataFrame, run: str) -> DataFrame:
+    """Each stored metric with its value in the run before as ``threshold``, and the resulting ``status``.
+
+    Fewer rows than before warn and fewer than half fail; a higher share of NULLs warns and more than
+    twice the share fails. The first run passes.
+    """
+    value, threshold = F.col("value"), F.col("threshold")
+    before = F.lag("value").over(Window.partitionBy("metric").orderBy(run))  # one row per run
+    count = F.col("metric") == "row_count"
+    fails = F.when(count, value < threshold / 2).otherwise(value > threshold * 2)
+    warns = F.when(count, value < threshold).otherwise(value > threshold)
+    return stored.withColumn("threshold", before).select(
+        run, "metric", "value", "threshold", F.when(fails, "failure").when(warns, "warning").otherwise("pass").alias("status"))

@@ -14,12 +14,12 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.business_time import hour_index, second_index
 from martwright.functions.web import (
-    default_engagement, event_time, flag_condition, is_bot, json_field, referer_medium,
+    default_engagement, event_time, flag_condition, is_bot, json_field, parsed_json, referer_medium,
 )
 from martwright.operators.sequence import ordered_scan
 
@@ -44,31 +44,38 @@ LANDING_COLUMNS = [
 
 # ---------------------------------------------------------------- events
 
-def row_fingerprint(cols: list[str]) -> Column:
-    """A 128-bit fingerprint of a whole row: two 64-bit xxHash values over the columns in
-    opposite orders (NULLs included), so rows compare without shuffling their contents."""
-    return F.struct(F.xxhash64(*[F.col(c) for c in cols]).alias("h1"),
-                    F.xxhash64(*[F.col(c) for c in reversed(cols)]).alias("h2"))
+# Columns read from kept events by page views, sessions, visitors, channels, identity and attribution.
+MODEL_COLUMNS = ["event_id", "event_name", "collector_tstamp", "derived_tstamp", "user_id", "user_ipaddress",
+                 "useragent", *LANDING_COLUMNS, "pp_yoffset_max", "br_viewheight", "doc_height", "tr_total"]
 
 
-def deduplicate_events(events: DataFrame) -> DataFrame:
+def row_digest(cols: list[str]) -> Column:
+    """SHA-256 of a whole row, equal only for rows equal in every column, NULL being equal to NULL.
+
+    The row is written as JSON, which names its columns, so a value in one column differs from the same
+    value in another.
+    """
+    text = F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(text, 256))
+
+
+def deduplicate_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Resolve repeated event ids in one pass over the events.
 
     Per event id: ``copies``, ``first_collector_tstamp``, ``kept`` and ``row``, the event's
-    row at its earliest collector time. ``kept`` is true when every row at that time is
-    identical (NULL equal to NULL): the least and the greatest row fingerprint at that
-    time agree. The aggregation is combined map-side, so a group of copies holding a
-    large share of the rows is reduced before the shuffle.
+    row at its earliest collector time, holding ``columns`` only (all by default). ``kept`` is
+    true when every row at that time is identical in all columns: the least and the greatest
+    row digest at that time agree. Only the chosen columns are shuffled, and the aggregation is
+    combined map-side, so a group of copies holding a large share of the rows is reduced first.
     """
-    cols = events.columns
     ts = F.col("collector_tstamp")
-    fp = row_fingerprint(cols)
-    whole = F.struct(*[F.col(c) for c in cols])
+    rows = events.withColumn("__digest", row_digest(events.columns))
+    carried = F.struct(*[F.col(c) for c in columns or events.columns])
     neg = -F.unix_micros(ts.cast("timestamp"))
-    agg = events.groupBy("event_id").agg(
+    agg = rows.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct(ts.alias("t"), fp.alias("f"), whole.alias("r"))).alias("lo"),
-        F.max(F.struct(neg.alias("t"), fp.alias("f"))).alias("hi"))
+        F.min(F.struct(ts.alias("t"), F.col("__digest").alias("f"), carried.alias("r"))).alias("lo"),
+        F.max(F.struct(neg.alias("t"), F.col("__digest").alias("f"))).alias("hi"))
     return agg.select("event_id", "copies", F.col("lo.t").alias("first_collector_tstamp"),
                       (F.col("lo.f") == F.col("hi.f")).alias("kept"), F.col("lo.r").alias("row"))
 
@@ -78,8 +85,10 @@ def kept_events(dedup: DataFrame) -> DataFrame:
     return dedup.filter("kept").select("row.*")
 
 
-def quarantined_events(dedup: DataFrame) -> DataFrame:
-    return dedup.filter(~F.col("kept")).select("event_id", "copies", "first_collector_tstamp")
+def quarantined_events(events: DataFrame, dedup: DataFrame) -> DataFrame:
+    """All copies, as collected, of the events whose earliest copies disagree."""
+    conflicts = dedup.filter(~F.col("kept")).select("event_id")
+    return events.join(conflicts, "event_id", "left_semi")
 
 
 def page_view_links(context: DataFrame) -> DataFrame:
@@ -414,6 +423,87 @@ def social_interactions(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("interactions"), F.count_distinct("domain_userid").alias("visitors"))
 
 
+# Fields that an event needs besides those of every event, by event name; JSON members of ``data`` by path.
+COMMON_FIELDS = ["domain_userid", "domain_sessionid", "page_url", "page_view_id"]
+FIELDS_BY_EVENT = {
+    "page_ping": ["pp_yoffset_max"], "link_click": ["targetUrl"], "change_form": ["formId"],
+    "submit_form": ["formId"], "social_interaction": ["network", "action"],
+    "transaction": ["tr_orderid", "tr_total"],
+}
+PAYLOAD_FIELDS = {"targetUrl", "formId", "network", "action"}
+
+
+def required_fields(event_name: str = "event_name") -> Column:
+    """The names of the fields that an event of this name must carry."""
+    common = F.array(*[F.lit(f) for f in COMMON_FIELDS])
+    out = common
+    for name, fields in FIELDS_BY_EVENT.items():
+        more = F.concat(common, F.array(*[F.lit(f) for f in fields]))
+        out = F.when(F.col(event_name) == name, more).otherwise(out)
+    return out
+
+
+def with_missing_fields(events: DataFrame, context: DataFrame) -> DataFrame:
+    """Events with ``missing_fields``, the required fields they lack, and ``complete``.
+
+    A page view id is present when the event belongs to exactly one page view.
+    """
+    links = page_view_links(context)
+    linked = events.join(links, events["event_id"] == links["root_id"], "left").drop("root_id")
+    lacking = []
+    for field in [*COMMON_FIELDS, *sorted({f for fields in FIELDS_BY_EVENT.values() for f in fields})]:
+        value = json_field("unstruct_event", f"$.data.{field}") if field in PAYLOAD_FIELDS else F.col(field)
+        lacking.append(F.when(value.isNull(), F.lit(field)))
+    missing = F.array_intersect(required_fields(), F.array_compact(F.array(*lacking)))
+    return linked.withColumn("missing_fields", missing).withColumn("complete", F.size("missing_fields") == 0)
+
+
+def tracking_report(checked: DataFrame) -> DataFrame:
+    """Per event name and required field: events of that name, and those without the field."""
+    kinds = checked.groupBy("event_name", "missing_fields").agg(F.count(F.lit(1)).alias("n"))
+    rows = kinds.select("event_name", "missing_fields", "n", F.explode(required_fields()).alias("field"))
+    lacks = F.array_contains("missing_fields", F.col("field"))
+    return rows.groupBy("event_name", "field").agg(
+        F.sum("n").cast("bigint").alias("events"),
+        F.sum(F.when(lacks, F.col("n")).otherwise(0)).cast("bigint").alias("missing"))
+
+
+def page_flows(pv_details: DataFrame) -> DataFrame:
+    """Per page, the pages viewed next in the session, or the exit, with counts and shares.
+
+    Moves come from an ordered scan and exits from one aggregation, so a long session is split over tasks.
+    """
+    rows = pv_details.filter(F.col("domain_sessionid").isNotNull()).select(
+        "domain_sessionid", "page_view_id", "page_view_start", F.col("page_urlhost").alias("host"),
+        F.col("page_urlpath").alias("path"))
+    order = [F.col("page_view_start"), F.col("page_view_id")]
+    scanned = ordered_scan(rows, ["domain_sessionid"], order, hour_index("page_view_start"),
+                           lag=["page_view_id", "host", "path"])
+    moves = scanned.filter(F.col("prev_page_view_id").isNotNull()).select(
+        "domain_sessionid", F.col("prev_host").alias("host"), F.col("prev_path").alias("path"),
+        F.lit(False).alias("is_exit"), F.col("host").alias("next_host"), F.col("path").alias("next_path"))
+    exits = rows.groupBy("domain_sessionid").agg(F.max_by(F.struct("host", "path"), F.struct(*order)).alias("l")) \
+        .select("domain_sessionid", "l.host", "l.path", F.lit(True).alias("is_exit"),
+                F.lit(None).cast("string").alias("next_host"), F.lit(None).cast("string").alias("next_path"))
+    flows = moves.unionByName(exits).groupBy("host", "path", "is_exit", "next_host", "next_path").agg(
+        F.count(F.lit(1)).alias("page_views"), F.count_distinct("domain_sessionid").alias("sessions"))
+    return flows.withColumn("share", F.col("page_views") / F.sum("page_views").over(Window.partitionBy("host", "path")))
+
+
+def visitor_retention(sessions_df: DataFrame, identity: DataFrame) -> DataFrame:
+    """Weekly cohorts of visitors by the week first seen, and how many come back in each later week."""
+    ids = identity.select("domain_userid", F.col("user_id").alias("__u"))
+    seen = sessions_df.filter(F.col("domain_userid").isNotNull()).join(ids, "domain_userid", "left") \
+        .select(F.coalesce("__u", "domain_userid").alias("visitor"),
+                F.trunc(F.to_date("session_start"), "week").alias("week")).distinct()
+    # a visitor has one row for each week, so these windows stay small
+    cohorts = seen.withColumn("cohort_week", F.min("week").over(Window.partitionBy("visitor")))
+    later = F.floor(F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = cohorts.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("visitors"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("visitors") / F.col("cohort_size"))
+
+
 # ---------------------------------------------------------------- column conventions and entities
 
 def conformed_name(name: str) -> str:
@@ -442,8 +532,7 @@ _NUMERIC = "^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
 def shred_contexts(events: DataFrame, col: str = "contexts") -> DataFrame:
     """One row per entity of a context object's ``data`` array, typed fields or NULL."""
-    v = F.expr(f"try_parse_json({col})")
-    parsed = events.select("event_id", v.alias("__v")).filter(
+    parsed = events.select("event_id", parsed_json(col).alias("__v")).filter(
         F.expr("schema_of_variant(__v)").startswith("OBJECT"))
     items = parsed.select("event_id", F.posexplode(F.expr("try_variant_get(__v, '$.data', 'array<variant>')"))
                           .alias("__i", "__e"))

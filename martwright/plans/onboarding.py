@@ -11,7 +11,7 @@ from martwright.operators import onboarding as ob
 from martwright.operators import quality as q
 from martwright.operators.calendar import business_calendar_between
 from martwright.operators.changelog import (
-    change_at, change_conflicts, change_keys, conflicting_rows, text_profile,
+    change_at, change_conflicts, change_keys, conflicting_rows, status_daily, text_profile,
 )
 from martwright.session import new_run_dir, use_utc
 from martwright.sources.catalog import read_source
@@ -82,6 +82,27 @@ def monthly_onboarding_report(spark: SparkSession, base: str) -> DataFrame:
     return ob.monthly_report(build_mart(log, _dims(spark, base)))
 
 
+REVIEW_HOURS = 18  # two working days
+
+
+def onboarding_sla_breaches(spark: SparkSession, base: str) -> DataFrame:
+    """Late first reviews by sales rep and region; the late applications are written as a table."""
+    run = new_run_dir(spark, "onboarding_sla_breaches")
+    mart = materialize_table(build_mart(_log(spark, base), _dims(spark, base)), f"{run}/onboarding_mart")
+    materialize_table(ob.review_breaches(mart, REVIEW_HOURS), f"{run}/breaches")
+    return ob.review_breach_report(mart, REVIEW_HOURS)
+
+
+def onboarding_status_daily(spark: SparkSession, base: str) -> DataFrame:
+    """How many applications stood in each status at the end of every day."""
+    return status_daily(_log(spark, base))
+
+
+def status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Moves between statuses and the business hours spent before them."""
+    return ob.status_transitions(_log(spark, base))
+
+
 def business_calendar_hours(spark: SparkSession, base: str) -> DataFrame:
     """Weekday opening hours from the month of the first application to two months past the last change."""
     log = _log(spark, base)

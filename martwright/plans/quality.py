@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.operators import quality as q
 from martwright.operators.quality import Rule
 from martwright.session import new_run_dir, use_utc
 from martwright.sources.batch import load_batch
 from martwright.sources.catalog import conform, read_source, source_path
+from martwright.sources.tables import materialize_table
 
 RUN_TIME = datetime(2021, 7, 1)
 STATUSES = ["New", "Pending", "In Progress", "Completed", "Rejected", "Withdrawn"]
@@ -76,3 +78,14 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
     stored = q.store_validation_results(
         q.validate_suite({"onboarding_applications": log}, strict, "strict_tiers", RUN_TIME), path)
     return q.quality_report(stored)
+
+
+def validation_against_last_run(spark: SparkSession, base: str) -> DataFrame:
+    """Validate each monthly load of the change log against the stored metrics of the load before."""
+    use_utc(spark)
+    path = new_run_dir(spark, "validation_against_last_run")
+    loads = read_source(spark, base, "onboarding_applications") \
+        .withColumn("run_month", F.trunc(F.to_date("loaded_at"), "month"))
+    stored = q.store_load_metrics(q.load_metrics(loads, "run_month"), "run_month", f"{path}/load_metrics")
+    results = q.compare_with_last_run(stored, "run_month")
+    return materialize_table(results, f"{path}/results", ["run_month"]).select(*results.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +38,13 @@ class WebModel:
     def __init__(self, spark: SparkSession, events: DataFrame, context: DataFrame,
                  rules: web.WebRules = web.DEFAULT_WEB_RULES,
                  channel_mapping: dict[str, str] | None = None, stage_dir: str | None = None,
-                 stage_kept: bool = False):
+                 stage_kept: bool = False, columns: list[str] | None = None):
         use_utc(spark)
         self.spark, self.events, self.context, self.rules = spark, events, context, rules
         self.mapping = DEFAULT_CHANNEL_MAPPING if channel_mapping is None else channel_mapping
         self._stage_dir = stage_dir
         self.stage_kept = stage_kept
+        self.columns = columns
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate once to the run's shared folder and read it back.
@@ -63,7 +65,7 @@ class WebModel:
 
     @cached_property
     def dedup(self) -> DataFrame:
-        return web.deduplicate_events(self.events)
+        return web.deduplicate_events(self.events, self.columns)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -135,8 +137,8 @@ class WebModel:
     @cached_property
     def touches(self) -> DataFrame:
         ids = self.identity.select(F.col("domain_userid").alias("__d"), F.col("user_id").alias("__u"))
-        s = self.sessions.join(ids, self.sessions["domain_userid"] == ids["__d"], "left")
-        s = s.join(self.session_channels.select("domain_sessionid", "channel"), "domain_sessionid")
+        s = web.with_channel(self.sessions, self.mapping)
+        s = s.join(ids, s["domain_userid"] == ids["__d"], "left")
         return s.select(
             F.when(F.col("domain_userid").isNotNull(), F.coalesce(F.col("__u"), F.col("domain_userid"))).alias("user"),
             F.col("domain_sessionid").alias("touch_id"), F.col("session_start").alias("touch_at"), "channel")
@@ -160,18 +162,25 @@ def write_by_day(channels: DataFrame, path: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, base: str, stage_kept: bool = False) -> WebModel:
+    """The model with the columns that page views and all that follows from them need."""
+    return WebModel.from_sources(spark, base, stage_kept=stage_kept, columns=web.MODEL_COLUMNS)
+
+
+def _whole_events(spark: SparkSession, base: str, stage_kept: bool = False) -> WebModel:
+    """The model with all event columns, for jobs that write events or read their payloads."""
     return WebModel.from_sources(spark, base, stage_kept=stage_kept)
 
 
 # ---------------------------------------------------------------- events
 
 def deduplicated_events(spark: SparkSession, base: str) -> DataFrame:
-    """One row per event id; kept events and quarantined events are written as tables."""
-    m = _model(spark, base)
+    """One row per event id; kept events and all copies of quarantined events are written as tables."""
+    m = _whole_events(spark, base)
     run = new_run_dir(spark, "deduplicated_events")
-    dedup = materialize_table(m.dedup, f"{run}/resolution")
-    materialize_table(web.kept_events(dedup), f"{run}/kept_events")
-    materialize_table(web.quarantined_events(dedup), f"{run}/quarantined_events")
+    dedup = materialize_table(m.dedup.select("event_id", "copies", "first_collector_tstamp", "kept",
+                                             F.when(F.col("kept"), F.col("row")).alias("row")),
+                              f"{run}/resolved_events", ["kept"])
+    materialize_table(web.quarantined_events(m.events, dedup), f"{run}/quarantined_events")
     return dedup.select("event_id", "copies", "first_collector_tstamp", "kept")
 
 
@@ -182,21 +191,27 @@ def events_with_page_view(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bot_filtered_events(spark: SparkSession, base: str) -> DataFrame:
-    """Bot flag per kept event; non-bot events go onward, bot events to a quarantine table."""
-    m = _model(spark, base)
+    """Bot flag per kept event; the events are written once, with bots in a folder of their own."""
+    m = _whole_events(spark, base)
     run = new_run_dir(spark, "bot_filtered_events")
-    flagged = materialize_table(web.flag_bots(m.kept, m.rules), f"{run}/flagged_events")
-    materialize_table(flagged.filter(~F.col("is_bot")).drop("is_bot"), f"{run}/clean_events")
-    materialize_table(flagged.filter(F.col("is_bot")).drop("is_bot"), f"{run}/bot_quarantine")
+    flagged = materialize_table(web.flag_bots(m.kept, m.rules), f"{run}/flagged_events", ["is_bot"])
     return flagged.select("event_id", "is_bot")
 
 
+def event_tracking_check(spark: SparkSession, base: str) -> DataFrame:
+    """Missing fields by event name; events are written once, incomplete ones in a folder of their own."""
+    m = _whole_events(spark, base)
+    run = new_run_dir(spark, "event_tracking_check")
+    checked = materialize_table(web.with_missing_fields(m.kept, m.context), f"{run}/checked_events", ["complete"])
+    return web.tracking_report(checked)
+
+
 def conformed_event_columns(spark: SparkSession, base: str) -> DataFrame:
     return web.conform_columns(read_source(spark, base, "web_events"))
 
 
 def shredded_contexts(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base)
+    m = _whole_events(spark, base)
     run = new_run_dir(spark, "shredded_contexts")
     return materialize_table(web.shred_contexts(m.kept), f"{run}/event_entities")
 
@@ -271,15 +286,26 @@ def top_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def link_clicks(spark: SparkSession, base: str) -> DataFrame:
-    return web.link_clicks(_model(spark, base).non_bot)
+    return web.link_clicks(_whole_events(spark, base).non_bot)
 
 
 def form_interactions(spark: SparkSession, base: str) -> DataFrame:
-    return web.form_interactions(_model(spark, base).non_bot)
+    return web.form_interactions(_whole_events(spark, base).non_bot)
 
 
 def social_interactions(spark: SparkSession, base: str) -> DataFrame:
-    return web.social_interactions(_model(spark, base).non_bot)
+    return web.social_interactions(_whole_events(spark, base).non_bot)
+
+
+def page_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Where visitors go next from each page, and how often they leave there."""
+    return web.page_flows(_model(spark, base).pv_details)
+
+
+def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many visitors first seen in a week come back in each later week."""
+    m = _model(spark, base, stage_kept=True)
+    return web.visitor_retention(m.sessions, m.identity)
 
 
 VISITOR_SKETCH_LG_K = 14
@@ -313,11 +339,39 @@ def approx_engaged_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- identity
 
-def identity_map(spark: SparkSession, base: str) -> DataFrame:
-    """Device-to-user map written as a table laid out by device."""
+def identity_map(spark: SparkSession, base: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Device-to-user map written as a table laid out by device; an ``earlier`` map is merged into it."""
     m = _model(spark, base)
     run = new_run_dir(spark, "identity_map")
-    return write_clustered(m.identity, f"{run}/identity_map", ["domain_userid"], [])
+    return write_clustered(ident.merge_identity_maps(earlier, m.identity), f"{run}/identity_map", ["domain_userid"], [])
+
+
+def identity_map_history(spark: SparkSession, base: str) -> DataFrame:
+    """The device-to-user map as of each day, written as a table."""
+    return refresh_identity_history(spark, read_source(spark, base, "web_events"))
+
+
+def refresh_identity_history(spark: SparkSession, events: DataFrame, earlier: DataFrame | None = None,
+                             collected: DataFrame | None = None) -> DataFrame:
+    """Write the history of the map; with an ``earlier`` one, recompute only devices of ``collected`` events.
+
+    ``events`` holds all events, the newly ``collected`` ones too. A device is recomputed from all of its
+    events, so late events and late copies give the same history as a full build.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "identity_map_history")
+    columns = ["event_id", "collector_tstamp", "derived_tstamp", "domain_userid", "user_id"]
+    if earlier is None:
+        kept = web.kept_events(web.deduplicate_events(events, columns))
+        return materialize_table(ident.identity_history(kept), f"{run}/identity_map_history")
+    copies = events.join(collected.select("event_id").distinct(), "event_id", "left_semi")
+    devices = materialize_table(copies.select("domain_userid").filter("domain_userid is not null").distinct(),
+                                f"{run}/devices")
+    ids = events.join(devices, "domain_userid", "left_semi").select("event_id").distinct()
+    kept = web.kept_events(web.deduplicate_events(events.join(ids, "event_id", "left_semi"), columns))
+    fresh = ident.identity_history(kept.join(devices, "domain_userid", "left_semi"))
+    return materialize_table(earlier.join(devices, "domain_userid", "left_anti").unionByName(fresh),
+                             f"{run}/identity_map_history")
 
 
 def ip_identity_map(spark: SparkSession, base: str) -> DataFrame:
@@ -325,7 +379,8 @@ def ip_identity_map(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stitched_user_ids(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base)
+    m = WebModel.from_sources(spark, base, stage_kept=True, columns=[
+        "event_id", "collector_tstamp", "derived_tstamp", "domain_userid", "user_id"])
     return ident.stitch_users(m.kept, m.identity).select(
         "event_id", "domain_userid", "user_id", "stitched_user_id", "attributed_user_id")
 
@@ -341,14 +396,15 @@ def stitched_page_views(spark: SparkSession, base: str) -> DataFrame:
 def cross_device_identity_graph(spark: SparkSession, base: str) -> DataFrame:
     m = _model(spark, base)
     run = new_run_dir(spark, "cross_device_identity_graph")
-    counter = iter(range(10_000))
+    counter = count()
 
     def save(df: DataFrame) -> DataFrame:
         path = f"{run}/edges-{next(counter)}"
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    return ident.device_clusters(m.non_bot, checkpoint=save)
+    devices = m.stage("logins", m.non_bot.select("domain_userid", "user_id").distinct())
+    return ident.device_clusters(devices, checkpoint=save)
 
 
 # ---------------------------------------------------------------- sequences
@@ -436,7 +492,7 @@ WEB_TABLES = ["page_views", "sessions", "web_users", "channels_daily"]
 
 def write_web_model(m: WebModel, run: str) -> dict[str, DataFrame]:
     """Write quarantines and the four web tables; return the tables as written."""
-    materialize_table(web.quarantined_events(m.dedup), f"{run}/quarantined_events")
+    materialize_table(web.quarantined_events(m.events, m.dedup), f"{run}/quarantined_events")
     materialize_table(web.flag_bots(m.kept, m.rules).filter("is_bot").drop("is_bot"), f"{run}/bot_quarantine")
     out = {
         "page_views": materialize_table(m.page_views, f"{run}/page_views"),
@@ -457,6 +513,6 @@ def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
 
 
 def web_model_build(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base, stage_kept=True)
+    m = _whole_events(spark, base, stage_kept=True)
     run = new_run_dir(spark, "web_model_build")
     return table_counts(spark, write_web_model(m, run))

@@ -125,6 +125,42 @@ class VersionedTable:
         return written
 
 
+class TableSet:
+    """Several tables that change together: a reader sees all of a refresh or nothing of it.
+
+    ``write`` stores a table in a new folder that no reader knows yet; ``publish`` makes everything written
+    since the last call current through one manifest row, along with ``marks``, the times up to which sources
+    were read. A run that fails before ``publish`` leaves every table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.manifest = VersionedTable(spark, f"{self.root}/published")
+        self.pending: dict[str, str] = {}
+
+    def state(self) -> dict:
+        """``number`` of publications, ``folders`` by table and ``marks`` by source."""
+        current = self.manifest.read()
+        return {"number": 0, "folders": {}, "marks": {}} if current is None else current.first().asDict()
+
+    def read(self, name: str) -> DataFrame | None:
+        folder = self.state()["folders"].get(name)
+        return None if folder is None else self.spark.read.parquet(f"{self.root}/{folder}")
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        written = materialize_table(df, f"{self.root}/{folder}")
+        self.pending[name] = folder
+        return written
+
+    def publish(self, marks: dict[str, datetime] | None = None) -> None:
+        now = self.state()
+        row = (now["number"] + 1, {**now["folders"], **self.pending}, {**now["marks"], **(marks or {})})
+        self.manifest.publish(self.spark.createDataFrame(
+            [row], "number bigint, folders map<string,string>, marks map<string,timestamp_ntz>"))
+        self.pending = {}
+
+
 def max_value(df: DataFrame, col: str | Column):
     """The greatest value of a column (None for an empty frame), as one small aggregate."""
     column = F.col(col) if isinstance(col, str) else col

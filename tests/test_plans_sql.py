@@ -7,7 +7,7 @@ import pytest
 import support
 from martwright.plans import result_sql, result_sql_names
 
-MODULES = ["onboarding", "adhoc", "web", "functions"]
+MODULES = ["onboarding", "adhoc", "web", "functions", "quality"]
 APPROXIMATE = {"approx_daily_visitors"}
 
 
