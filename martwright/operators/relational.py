@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.business_time import epoch_millis_to_ts
-from martwright.operators.sequence import block_of, ordered_scan
+from martwright.operators.sequence import block_of, ordered_scan, width_for_rows
 
 
 def distinct_count_by(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
@@ -37,18 +37,19 @@ def segment_share(df: DataFrame, key: str, id_col: str, predicate: Column,
 
 
 def consecutive_runs(df: DataFrame, value_col: str, order_col: str, n: int = 3,
-                     partition: Sequence[str] = (), block_width: int = 1 << 20) -> DataFrame:
+                     partition: Sequence[str] = (), block_width: int | None = None) -> DataFrame:
     """Values occurring at least ``n`` times in a row along ``order_col`` (per partition).
 
     A run is a maximal stretch of consecutive rows with equal value; a NULL value breaks
     runs. Returns ``(partition..., value, longest_run, runs)`` where ``runs`` counts the
     runs of length ``n`` or more. Runs are found by two bucketed ordered scans (previous
     value, then a running count of run starts), so neither one global sequence nor a hot
-    partition is ever processed by a single task.
+    partition is ever processed by a single task. Without ``block_width`` the blocks are as
+    wide as about a million rows need, so sparse ids don't make a block for every row.
     """
     keys = list(partition)
     order = [F.col(order_col)]
-    bucket = block_of(order_col, block_width)
+    bucket = block_of(order_col, block_width or width_for_rows(df, order_col))
     rows = df.select(*keys, order_col, value_col)
     with_prev = ordered_scan(rows, keys, order, bucket, lag=[value_col])
     v, prev = F.col(value_col), F.col(f"prev_{value_col}")

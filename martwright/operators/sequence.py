@@ -109,3 +109,9 @@ def block_of(col, width: int) -> Column:
     """An order-preserving bucket for integer orderings: ``floor(col / width)``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.floor(c / F.lit(width)).cast("bigint")
+
+
+def width_for_rows(df: DataFrame, col: str, rows: int = 1 << 20) -> int:
+    """The block width at which blocks of an integer column hold ``rows`` rows on average."""
+    low, high, n = df.agg(F.min(col), F.max(col), F.count(col)).first()
+    return max(1, (high - low + 1) * rows // n) if n else 1

@@ -155,10 +155,10 @@ class WebModel:
 def write_by_day(channels: DataFrame, path: str) -> DataFrame:
     """Write daily channels in one folder per local date (readers filtering on a day prune the rest).
 
-    The table is aggregated, so a day holds at most one row per channel combination: hashing
-    rows to tasks by day gives one file per day without a sampling pass and without a hot task.
+    Rows are dealt to tasks by day, which gives few files per day; a busy day, which can hold nearly a
+    row per session, is split over several tasks by its measured size.
     """
-    return materialize_table(channels.repartition(F.col("local_date")), path, partition_by=["local_date"])
+    return materialize_table(channels.hint("rebalance", F.col("local_date")), path, partition_by=["local_date"])
 
 
 def _model(spark: SparkSession, base: str, stage_kept: bool = False) -> WebModel:

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martwright.operators.relational import consecutive_runs
-from martwright.operators.sequence import block_of, ordered_scan
+from martwright.operators.sequence import block_of, ordered_scan, width_for_rows
 
 
 def _rows(n=600, keys=4, seed=3):
@@ -65,3 +65,10 @@ def test_consecutive_runs_brute_force(spark):
         for v, res in _brute_runs(seq, 3).items():
             want[(k, v)] = res
     assert got == want
+
+
+def test_blocks_of_sparse_ids_are_wide(spark):
+    df = spark.range(1000).selectExpr("id * 1000003 as o", "'a' as v")
+    assert width_for_rows(df, "o", rows=100) * 9 < 999 * 1000003 <= width_for_rows(df, "o", rows=100) * 10
+    assert width_for_rows(df.limit(0), "o") == 1
+    assert [tuple(r) for r in consecutive_runs(df, "v", "o", 3).collect()] == [("a", 1000, 1)]
