@@ -69,6 +69,6 @@ def test_consecutive_runs_brute_force(spark):
 
 def test_blocks_of_sparse_ids_are_wide(spark):
     df = spark.range(1000).selectExpr("id * 1000003 as o", "'a' as v")
-    assert width_for_rows(df, "o", rows=100) * 9 < 999 * 1000003 <= width_for_rows(df, "o", rows=100) * 10
+    assert width_for_rows(df, "o", rows=100) == (999 * 1000003 + 1) // 10
     assert width_for_rows(df.limit(0), "o") == 1
     assert [tuple(r) for r in consecutive_runs(df, "v", "o", 3).collect()] == [("a", 1000, 1)]
