@@ -4,7 +4,8 @@ The kernel compares two words by the three-letter subsequences they share, gaps
 weighs ``DECAY`` to the power of its span. A spelling such as ``id-iot`` or ``i d i o t`` therefore stays
 near the plain insult. Training works on labelled sentences. A sentence is as toxic as its worst word, so
 a toxic text's sentences are represented by the word that sets toxic texts apart, and clean sentences by
-the words that the machine of the round before found worst. A text's score is that of its worst sentence.
+the words that the machine of the round before found worst. A text's score comes from its few worst words,
+as a single harmless word can resemble an insult by chance.
 
 The machine is linear in the landmarks' kernels and each kernel is a sum over subsequences, so the trained
 machine folds into one weight for each subsequence. Scoring a word then costs a few look-ups.
@@ -27,6 +28,8 @@ DECAY = 0.8
 #: Longest stretch of a word that one three-letter subsequence may cover.
 SPAN = 6
 LANDMARKS = 256
+#: Words of a text whose values make up its score.
+WORST = 3
 #: Weight of the machine's errors against its flatness.
 COST = 3.0
 #: Labelled texts that the fit reads at most, and the longest of them in characters.
@@ -90,19 +93,37 @@ def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
 
 
 def worst_words(model: ToxicityModel, column: pa.Array) -> np.ndarray:
-    """The machine's value for the worst word of each text; a text without words gets the lowest value."""
-    worst = np.full(len(column), -4.0)
+    """The mean of the machine's values for the ``WORST`` worst words of each text.
+
+    One word can look like an insult by chance; several seldom do. Words that differ only in marks between the
+    letters count once, and what a short text lacks has the lowest value, 0.
+    """
+    rows, values = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
     for block in blocks(column):
         starts, ends = joined_words(block.data, *word_spans(block))
         if not len(starts):
             continue
         _, first, inverse = np.unique(span_hashes(block.data, starts, ends), return_index=True, return_inverse=True)
-        values = word_scores(model.weights, *spelled(block.data, starts[first], ends[first]))[inverse]
-        owner = np.searchsorted(block.starts, starts, side="right") - 1
-        edges = np.flatnonzero(np.diff(owner, prepend=-1))
-        rows = owner[edges] + block.first
-        worst[rows] = np.maximum(worst[rows], np.maximum.reduceat(values, edges) + model.offset)
-    return worst
+        # equal spellings differ at most by rounding
+        value = np.round(word_scores(model.weights, *spelled(block.data, starts[first], ends[first])) + model.offset + 1.0, 4)[inverse]
+        bad = np.flatnonzero(value > 0)
+        owner = np.searchsorted(block.starts, starts[bad], side="right") - 1 + block.first
+        owner, value = highest(owner, value[bad])
+        rows.append(owner)
+        values.append(value)
+    owner, value = highest(np.concatenate(rows), np.concatenate(values))
+    return np.bincount(owner, value, minlength=len(column)) / WORST
+
+
+def highest(owner: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``WORST`` highest distinct values of each owner, in descending order."""
+    order = np.lexsort((-value, owner))
+    owner, value = owner[order], value[order]
+    new = np.ones(len(owner), dtype=bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (value[1:] != value[:-1])
+    owner, value = owner[new], value[new]
+    kept = np.arange(len(owner)) - np.searchsorted(owner, owner) < WORST
+    return owner[kept], value[kept]
 
 
 def fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
