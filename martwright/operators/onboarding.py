@@ -163,6 +163,12 @@ def refresh_merchant_names(mart: DataFrame, merchants: DataFrame) -> DataFrame:
     return fresh.select(*cols)
 
 
+def renamed_merchants(mart: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The mart rows whose merchant now has another name, with that name."""
+    now = refresh_merchant_names(mart.withColumn("__before", F.col("merchant_name")), merchants)
+    return now.filter(~F.col("merchant_name").eqNullSafe(F.col("__before"))).drop("__before")
+
+
 def application_change_events(log: DataFrame, rules: OnboardingRules = DEFAULT_RULES) -> DataFrame:
     """One row per distinct change with its number and durations since creation."""
     numbered = event_progress(log)

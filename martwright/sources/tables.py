@@ -1,20 +1,22 @@
 """Table sinks: replaced tables, laid-out tables, keyed upserts and versioned tables.
 
 Plain parquet folders cannot be updated in place, and a folder cannot be overwritten
-while it is being read. Keyed tables are therefore *versioned*: every refresh writes a
-complete new version folder and only then appends a row to the table's manifest, which
-readers use to find the current version. A failed run leaves the previous version
-current, and readers never see a half-written table.
+while it is being read. Refreshed tables are therefore written to new folders, whole
+(``VersionedTable``) or only in the parts that a refresh touches (``TableSet``), and only
+then does a new manifest row make them current. A failed run leaves the previous tables
+current, and readers never see a half-written one.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.functions.times import wall_time
 
@@ -126,39 +128,94 @@ class VersionedTable:
 
 
 class TableSet:
-    """Several tables that change together: a reader sees all of a refresh or nothing of it.
+    """Several keyed tables that change together: a reader sees all of a refresh or nothing of it.
 
-    ``write`` stores a table in a new folder that no reader knows yet; ``publish`` makes everything written
-    since the last call current through one manifest row, along with ``marks``, the times up to which sources
-    were read. A run that fails before ``publish`` leaves every table as it was.
+    A hash of its key divides each table into ``PARTS`` parts with a folder each. ``replace_keys`` writes the
+    parts that hold the given keys anew, in folders that no reader knows yet; other parts are neither read nor
+    written. ``publish`` makes everything written since the last call current through one manifest row, along
+    with ``marks``, the times up to which sources were read. A run that fails before ``publish`` leaves every
+    table as it was. One writer at a time.
     """
 
+    #: Fixed for the life of a stored table: a key must stay in its part.
+    PARTS = 32
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.manifest = VersionedTable(spark, f"{self.root}/published")
-        self.pending: dict[str, str] = {}
+        self.written: set[str] = set()
+        self.superseded: list[str] = []
+        self.discard()
+
+    def discard(self) -> None:
+        """Forget what was written since the last publication."""
+        self.pending: dict[str, str | None] = {}
+        self.schemas: dict[str, str] = {}
 
     def state(self) -> dict:
-        """``number`` of publications, ``folders`` by table and ``marks`` by source."""
+        """``number`` of publications, ``folders`` by table and part, ``schemas`` by table and ``marks`` by source."""
         current = self.manifest.read()
-        return {"number": 0, "folders": {}, "marks": {}} if current is None else current.first().asDict()
+        return {"number": 0, "folders": {}, "schemas": {}, "marks": {}} if current is None else current.first().asDict()
 
     def read(self, name: str) -> DataFrame | None:
-        folder = self.state()["folders"].get(name)
-        return None if folder is None else self.spark.read.parquet(f"{self.root}/{folder}")
+        """The published table, or None before its first publication."""
+        now = self.state()
+        return self._rows(name, now["folders"], now["schemas"])
+
+    def _rows(self, name: str, folders: dict[str, str | None], schemas: dict[str, str],
+              parts: set[int] | None = None) -> DataFrame | None:
+        if name not in schemas:
+            return None
+        schema = StructType.fromJson(json.loads(schemas[name]))
+        wanted = [f"{name}/{part}" for part in (range(self.PARTS) if parts is None else parts)]
+        paths = [f"{self.root}/{folders[key]}" for key in wanted if folders.get(key)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def replace_keys(self, name: str, rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of the table's rows whose ``key`` is among ``keys``; return the whole new table.
+
+        ``keys`` has one column and holds the keys of all ``rows``. Null keys are not supported.
+        """
+        def part(column: str) -> Column:
+            return F.pmod(F.xxhash64(column), F.lit(self.PARTS)).cast("int")
+
+        now = self.state()
+        folders, schemas = {**now["folders"], **self.pending}, {**now["schemas"], **self.schemas}
+        # equal numbers of different types would hash to different parts
+        keys = keys.select(F.col(keys.columns[0]).cast(rows.schema[key].dataType).alias("__key"))
+        touched = {r[0] for r in keys.select(part("__key")).distinct().collect()}
+        old = self._rows(name, folders, schemas, touched)
+        merged = rows if old is None else old.join(keys, F.col(key) == F.col("__key"), "left_anti").unionByName(rows)
         folder = f"{name}/{uuid.uuid4().hex}"
-        written = materialize_table(df, f"{self.root}/{folder}")
-        self.pending[name] = folder
-        return written
+        placed = merged.withColumn("__part", part(key)).hint("rebalance", F.col("__part"))
+        stored = materialize_table(placed, f"{self.root}/{folder}", ["__part"])
+        filled = {r[0] for r in stored.select("__part").distinct().collect()}
+        new = {f"{name}/{p}": f"{folder}/__part={p}" if p in filled else None for p in touched}
+        self.pending.update(new)
+        self.schemas[name] = merged.schema.json()
+        return self._rows(name, {**folders, **new}, {**schemas, **self.schemas})
 
     def publish(self, marks: dict[str, datetime] | None = None) -> None:
         now = self.state()
-        row = (now["number"] + 1, {**now["folders"], **self.pending}, {**now["marks"], **(marks or {})})
+        folders = {k: v for k, v in {**now["folders"], **self.pending}.items() if v}
+        row = (now["number"] + 1, folders, {**now["schemas"], **self.schemas}, {**now["marks"], **(marks or {})})
         self.manifest.publish(self.spark.createDataFrame(
-            [row], "number bigint, folders map<string,string>, marks map<string,timestamp_ntz>"))
-        self.pending = {}
+            [row], "number bigint, folders map<string,string>, schemas map<string,string>, marks map<string,timestamp_ntz>"))
+        replaced = {now["folders"].get(key) for key in self.pending}
+        self.superseded += sorted(replaced & self.written)
+        self.written |= {v for v in self.pending.values() if v}
+        self.discard()
+
+    def remove_superseded(self) -> None:
+        """Delete part folders that this object wrote and has since replaced.
+
+        For long-lived jobs, at a time when no reader uses an earlier publication any more.
+        """
+        context = self.spark.sparkContext
+        for folder in self.superseded:
+            path = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        self.superseded = []
 
 
 def max_value(df: DataFrame, col: str | Column):

@@ -1,10 +1,9 @@
 """The onboarding mart kept current from the change log read as a file stream.
 
 Each micro-batch is stored in the change history (idempotently, by batch id); the
-applications it touches are recomputed from their full history, upserted by
-``application_id``, merchant names are refreshed, and a new version is published.
-Late changes are applied like any other, since applications are chosen by the rows
-that arrived, not by change time.
+applications it touches are recomputed from their full history and replaced in the mart,
+of which only the parts that hold them are written. Late changes are applied like any
+other, since applications are chosen by the rows that arrived, not by change time.
 """
 
 from __future__ import annotations
@@ -12,30 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import onboarding as ob
-from martwright.plans.onboarding import build_mart
+from martwright.plans.incremental import update_mart
 from martwright.sources.catalog import source_schema
-from martwright.sources.tables import VersionedTable, incremental_upsert
+from martwright.sources.tables import TableSet
 from martwright.streaming.common import append_history, read_history, run_file_stream
 
 
 def stream_onboarding_mart(spark: SparkSession, source_dir: str, dims: dict[str, DataFrame], state_dir: str,
                            rules: ob.OnboardingRules = ob.DEFAULT_RULES,
-                           max_files_per_trigger: int | None = None) -> VersionedTable:
-    """Run the stream until the files present are processed; return the mart table."""
-    table = VersionedTable(spark, f"{state_dir}/onboarding_mart")
+                           max_files_per_trigger: int | None = None) -> TableSet:
+    """Run the stream until the files present are processed; return the set that holds ``onboarding_mart``."""
+    tables = TableSet(spark, f"{state_dir}/tables")
     history_path = f"{state_dir}/change_history"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_history(batch, batch_id, history_path)
         history = read_history(spark, history_path, source_schema("onboarding_applications"))
-        changed = batch.select("application_id").distinct()
-        updates = build_mart(history.join(changed, "application_id", "left_semi"), dims, rules) \
-            .select(*ob.MART_COLUMNS)
-        current = table.read()
-        mart = updates if current is None else incremental_upsert(current, updates, ["application_id"])
-        mart = ob.refresh_merchant_names(mart, dims["dim_merchant"]).select(*ob.MART_COLUMNS)
-        table.publish(mart)
+        tables.discard()  # what a failed batch wrote is not published
+        update_mart(tables, history, batch.select("application_id").distinct(), dims, rules)
+        tables.publish()
 
     run_file_stream(spark, source_dir, source_schema("onboarding_applications"), f"{state_dir}/checkpoint",
                     handle, max_files_per_trigger)
-    return table
+    return tables

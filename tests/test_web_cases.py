@@ -49,14 +49,32 @@ def test_stays_join_equal_statuses_over_months(spark):
 def test_tables_of_a_failed_run_stay_as_they_were(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     for name in "ab":
-        tables.write(name, spark.range(1))
+        tables.replace_keys(name, spark.range(1), "id", spark.range(1))
     tables.publish({"events": T(2021, 1, 1)})
     with pytest.raises(ZeroDivisionError):
-        tables.write("a", spark.range(5))
+        tables.replace_keys("a", spark.range(5), "id", spark.range(5))
         _ = 1 / 0
     again = TableSet(spark, str(tmp_path))
     assert again.read("a").count() == again.read("b").count() == 1
-    again.write("b", spark.range(3))
+    again.replace_keys("b", spark.range(3), "id", spark.range(3))
     again.publish()
     assert (again.read("a").count(), again.read("b").count()) == (1, 3)
     assert again.state()["marks"] == {"events": T(2021, 1, 1)}
+
+
+def test_a_small_batch_leaves_other_parts_of_a_table_as_they_are(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    tables.replace_keys("t", spark.range(500).selectExpr("id", "id as v"), "id", spark.range(500))
+    tables.publish()
+    before = tables.state()["folders"]
+    # 7 gets a new value and 8 goes
+    tables.replace_keys("t", spark.sql("select 7L as id, -1L as v"), "id", spark.range(7, 9))
+    assert tables.read("t").filter("v = id").count() == 500
+    tables.publish()
+    after = tables.state()["folders"]
+    changed = {before[key] for key in before if after.get(key) != before[key]}
+    assert len(before) == tables.PARTS and 1 <= len(changed) <= 2
+    tables.remove_superseded()
+    assert not any((tmp_path / folder).exists() for folder in changed)
+    assert all((tmp_path / folder).exists() for folder in after.values())
+    assert {r.id: r.v for r in tables.read("t").collect()} == {i: -1 if i == 7 else i for i in range(500) if i != 8}
