@@ -5,9 +5,11 @@ labelled shingles with the least hashes and keeps them in text order; two docume
 share those shingles and their order. Several sketches with own hashes make it all but sure that documents
 of the required similarity share some.
 
-Documents that share a sketch are not all compared. In each such group, ordered by length, a document is
-compared with the first one and with the one before it. A group of true copies is then joined through
-its first member, and other similar pairs meet as neighbours in one of the many groups that they share.
+In each group of documents that share a sketch, all are compared with one of them, another in each group, which
+joins a group of true copies. Texts made from one template can share a sketch and yet be too different, while
+some of them are similar. So where a larger group is left with several classes, its documents are searched
+for every similar pair across classes: with shingles in one common order, the rarest first, two similar documents
+share one near the start of both.
 
 A compared pair is linked if a banded alignment of the shingles finds them similar: the shingles that both
 have in the same order, at places that differ by no more than the band, over all shingles of the two.
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.tables import flag_ids, staged, without_ids
@@ -34,6 +36,10 @@ SIMILARITY = 0.8
 SKETCHES, KEPT = 48, 8
 #: Least share of equal single minima for a pair to be aligned; it varies by about 0.06 around the similarity.
 LIKELY = 0.6
+#: Two similar documents have at most this share of their shingles, counted together, without a partner.
+UNMATCHED = (1 - SIMILARITY) / (1 + SIMILARITY)
+#: Shingles are counted in so many places by their leading bits; those that share one count as equally rare.
+COUNT_BITS = 20
 ROWS = 500
 MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -123,14 +129,73 @@ def text_sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n bigint, same binary, keys array<bigint>, least binary")
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` that share a sketch and are first or neighbours in its group."""
-    rows = sketches.select("doc_id", "n", F.explode("keys").alias("key"))
-    group = Window.partitionBy("key").orderBy("n", "doc_id")
-    near = F.array(F.first("doc_id").over(group), F.lag("doc_id").over(group))
-    pairs = rows.select("doc_id", near.alias("near")).filter(F.get("near", F.lit(1)).isNotNull())
-    return pairs.select("doc_id", F.explode("near").alias("other")).filter("other is not null and other != doc_id") \
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+def sketch_groups(sketches: DataFrame) -> DataFrame:
+    """``key``, ``doc_id``, ``first`` and ``size`` of the documents in groups of two or more that share a sketch."""
+    rows = sketches.select("doc_id", F.explode("keys").alias("key"))
+    groups = rows.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("key", "doc_id")).alias("first"),
+                                     F.count(F.lit(1)).alias("size"))
+    return rows.join(groups.filter("size > 1"), "key")
+
+
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of the two columns."""
+    x, y = pairs.columns
+    return pairs.filter(F.col(x) != F.col(y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+
+
+def unsettled(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """``id`` and ``class`` of documents in groups of several classes where not all were compared."""
+    members = groups.filter("size > 2").join(classes, F.col("doc_id") == F.col("node"), "left") \
+        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+    several = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
+    return members.join(several, "key").select(F.col("doc_id").alias("id"), "class").distinct()
+
+
+def pairs_across_classes(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of the members (``id``, ``class``), among them all similar ones of two classes."""
+    kind = members.schema["id"].dataType.simpleString()
+    codes = shingle_codes(docs, members.select("id"))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in batches:
+            for raw in batch.column(0).to_pylist():
+                np.add.at(n, np.frombuffer(raw, dtype="<u4") >> np.uint32(32 - COUNT_BITS), 1)
+        used = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], ["place", "n"])
+
+    counts = codes.select("codes").mapInArrow(tally, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    often[counts.column(0).to_numpy()] = counts.column(1).to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(often)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), ROWS):
+                some, found = batch.slice(i, ROWS), []
+                sizes = np.zeros(len(some), dtype=np.int64)
+                for k, raw in enumerate(some.column(2).to_pylist()):
+                    own = np.frombuffer(raw, dtype="<u4")
+                    sizes[k] = len(own)
+                    order = np.lexsort((own, shared.value[own >> np.uint32(32 - COUNT_BITS)]))
+                    found.append(own[order[:int((1 - SIMILARITY) * len(own) + 1e-6) + 1]])
+                taken = np.array([len(x) for x in found])
+                owner = np.repeat(np.arange(len(some)), taken)
+                yield pa.RecordBatch.from_arrays([
+                    some.column(0).take(pa.array(owner)), some.column(1).take(pa.array(owner)), pa.array(sizes[owner]),
+                    pa.array(np.concatenate(found).astype(np.int64)),
+                    pa.array(np.arange(len(owner)) - np.repeat(np.cumsum(taken) - taken, taken))], ["id", "class", "n", "shingle", "place"])
+
+    rows = staged(codes.join(members, "id").select("id", "class", "codes").mapInArrow(
+        rarest, f"id {kind}, class {kind}, n bigint, shingle bigint, place bigint"), "rare-shingles")
+    several = rows.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
+    rows = rows.join(several.select("shingle"), "shingle")
+    # of two similar documents, at least one has the shared shingle this early
+    early = rows.filter(F.col("place") <= F.col("n") * UNMATCHED + 1e-6)
+    other = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "class", "n", "place")))
+    near = (F.col("place") + F.col("other_place") <= (F.col("n") + F.col("other_n")) * UNMATCHED + 1e-6) \
+        & (F.least("n", "other_n") >= F.greatest("n", "other_n") * SIMILARITY - 1e-6)
+    return ordered_pairs(early.join(other, "shingle").filter(near & (F.col("class") != F.col("other_class"))).select("id", "other_id"))
 
 
 def _equal_bytes(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -138,6 +203,26 @@ def _equal_bytes(a: pa.Array, b: pa.Array) -> np.ndarray:
     return (x == y).mean(axis=1)
 
 
+def shingle_codes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id`` and ``codes``, the shingles as 32-bit numbers in text order, of the texts with a wanted ``id``."""
+    kind = wanted.schema["id"].dataType.simpleString()
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), ROWS):
+                some = batch.slice(i, ROWS)
+                words, bounds = word_hashes(some.column(1))
+                # half of each hash is enough to tell the shingles of two texts apart
+                raw = [(shingles(words[s:e]) >> np.uint64(32)).astype("<u4").tobytes()
+                       for s, e in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(raw, pa.binary())], ["id", "codes"])
+
+    # an inner join: Spark would move a semi-join below the filter and shuffle all texts
+    texts = flag_ids(docs.select("doc_id", "text"), wanted, "wanted").filter("wanted") \
+        .join(wanted, F.col("doc_id") == F.col("id")).select("id", "text")
+    return staged(texts.mapInArrow(code, f"id {kind}, codes binary"), "shingle-codes")
+
+
 def linked_pairs(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs whose texts align."""
     kind = sketches.schema["doc_id"].dataType.simpleString()
@@ -153,21 +238,7 @@ def linked_pairs(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> Data
 
     likely_pairs = staged(both.mapInArrow(likely, f"a {kind}, b {kind}"), "likely-pairs")
     wanted = likely_pairs.select(F.col("a").alias("id")).union(likely_pairs.select("b")).distinct()
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), ROWS):
-                some = batch.slice(i, ROWS)
-                words, bounds = word_hashes(some.column(1))
-                # half of each hash is enough to tell the shingles of two texts apart
-                raw = [(shingles(words[s:e]) >> np.uint64(32)).astype("<u4").tobytes()
-                       for s, e in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(raw, pa.binary())], ["id", "codes"])
-
-    # an inner join: Spark would move a semi-join below the filter and shuffle all texts
-    texts = flag_ids(docs.select("doc_id", "text"), wanted, "wanted").filter("wanted") \
-        .join(wanted, F.col("doc_id") == F.col("id")).select("id", "text")
-    codes = staged(texts.mapInArrow(code, f"id {kind}, codes binary"), "shingle-codes")
+    codes = shingle_codes(docs, wanted)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,9 +264,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     members = sketches.select("doc_id", "same", "n").join(same, ["same", "n"])
     copies = members.filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     distinct = sketches.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    links = linked_pairs(docs, distinct, candidate_pairs(distinct))
-    edges = links.unionByName(copies).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    classes = connected_components(edges, lambda df: staged(df, "links"))
+    groups = staged(sketch_groups(distinct), "sketch-groups")
+    links = linked_pairs(docs, distinct, ordered_pairs(groups.select("doc_id", "first")))
+    save = lambda df: staged(df, "links")
+    classes = connected_components(links.unionByName(copies).select(F.col("a").alias("src"), F.col("b").alias("dst")), save)
+    unclear = staged(unsettled(groups, classes), "unsettled")
+    if not unclear.isEmpty():
+        more = linked_pairs(docs, distinct, pairs_across_classes(docs, unclear))
+        classes = connected_components(more.union(classes.select("node", "component")).toDF("src", "dst"), save)
     rows = docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left") \
         .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
     sizes = rows.groupBy(F.col("class_id").alias("of")).agg(F.count(F.lit(1)).alias("class_size"))

@@ -152,6 +152,16 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert order_minhash.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_twins_are_found_among_many_texts_of_one_template(spark):
+    # made-up texts of 100 shingles: all share 87 (similarity 0.77), the two of a pair share 90 (0.82)
+    form, pairs = prose(50, 91), 400
+    rows = [(g + pairs * k, f"{form} a{g} b{g} c{g} " + " ".join(f"{w}{g}x{k}" for w in "defghijklm"))
+            for g in range(pairs) for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicate_classes(docs).collect()}
+    assert sum(found[i] != i % pairs for i in found) == 0
+
+
 def test_alignment_counts_shingles_in_order_only():
     a = order_minhash.shingles(np.arange(100, dtype=np.uint64))
     assert order_minhash.aligned_similarity(a, a) == 1
