@@ -3,7 +3,8 @@
 A document's shingles are labelled with their occurrence number, so each is unique. A sketch takes the few
 labelled shingles with the least hashes and keeps them in text order; two documents share it only if they
 share those shingles and their order. Several sketches with own hashes make it all but sure that documents
-of the required similarity share some.
+of the required similarity share some. Short texts have too few shingles for that, so each of their shingles also
+counts as a sketch.
 
 In each group of documents that share a sketch, all are compared with one of them, another in each group, which
 joins a group of true copies. Texts made from one template can share a sketch and yet be too different, while
@@ -34,6 +35,8 @@ SIMILARITY = 0.8
 #: Sketches of a document, and the least shingles that each keeps. Documents of similarity 0.8 share a
 #: sketch with a chance of 0.8 ** 8, so of 48 they share about eight and miss all of them once in 7000.
 SKETCHES, KEPT = 48, 8
+#: Texts of at most so many shingles are grouped by each shingle too.
+SHORT = 64
 #: Least share of equal single minima for a pair to be aligned; it varies by about 0.06 around the similarity.
 LIKELY = 0.6
 #: Two similar documents have at most this share of their shingles, counted together, without a partner.
@@ -119,7 +122,7 @@ def text_sketches(docs: DataFrame) -> DataFrame:
                     out["n"].append(len(codes))
                     places = np.arange(len(own), dtype=np.uint64)
                     out["same"].append(np.array([mixed(own + places * np.uint64(c)).sum() for c in (3, 5)]).tobytes())
-                    out["keys"].append(keys.view(np.int64))
+                    out["keys"].append((np.concatenate([keys, codes]) if len(codes) <= SHORT else keys).view(np.int64))
                     out["least"].append(least)
                 types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
                 yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(full)), *(

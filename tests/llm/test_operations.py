@@ -162,6 +162,18 @@ def test_twins_are_found_among_many_texts_of_one_template(spark):
     assert sum(found[i] != i % pairs for i in found) == 0
 
 
+def test_short_texts_with_words_appended_share_a_class(spark):
+    # made-up texts of 8 to 16 words, and the same with one word more, or two from 12 words on: similarity 0.8 or more
+    rows = []
+    for i in range(180):
+        words = [f"{w}{i}" for w in "abcdefghijklmnopqr"]
+        n = 8 + i % 9
+        rows += [(2 * i, " ".join(words[:n])), (2 * i + 1, " ".join(words[:n + 1 + (n >= 12)]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicate_classes(docs).collect()}
+    assert sum(found[i] != i - i % 2 for i in found) == 0
+
+
 def test_alignment_counts_shingles_in_order_only():
     a = order_minhash.shingles(np.arange(100, dtype=np.uint64))
     assert order_minhash.aligned_similarity(a, a) == 1
