@@ -2,8 +2,8 @@
 
 The model predicts each subword from those before it. What usually follows the last subword comes from pair
 counts; one attention layer looks back over the context and shifts the chances of groups of subwords that
-occur alike, which tells languages and styles apart. It is trained in numpy on a bounded sample. Long texts
-are read in overlapping windows: each scores its second half and only looks at the first, so every subword is
+occur alike, which tells languages and styles apart. Subwords and their pairs are counted over all training texts; the
+attention layer is trained in numpy on a share of them. Long texts are read in overlapping windows: each scores its second half and only looks at the first, so every subword is
 scored once with at least half a window of context, many windows in one batched product.
 
 A word's chance is a weighted mean of two: the product of its subwords' chances, and its share in the word counts of
@@ -13,7 +13,7 @@ rare words of each text travel to the counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.subwords import word_encoder
-from martwright.llm.tables import staged, text_sample
+from martwright.llm.tables import staged
 from martwright.llm.words import word_hashes
 
 #: Subwords with counts of their own; all others share one place, and so does the end of a text.
@@ -31,7 +31,10 @@ SUBWORDS = 2046
 GROUPS, WIDTH = 64, 16
 #: A window's scored half, and as many positions before it.
 HALF = 16
-FIT_ROWS, FIT_LETTERS = 3000, 20_000
+#: The attention layer learns from one in so many pieces of the training texts, from more if these are few texts.
+FIT_SHARE, FIT_ROWS = 32, 3000
+#: Subwords in a piece at most.
+PIECE = 4096
 #: Least steps of the training.
 STEPS = 500
 #: Weight of the subwords' chance against the word's share in the corpus.
@@ -101,16 +104,77 @@ def streams(place: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.
     return last, following, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds) + 1)
 
 
-def fit(ids: np.ndarray, bounds: np.ndarray, size: int, seed: int = 3) -> AttentionModel:
-    """Train on texts given as ids one after another; without texts all subwords are about equally likely."""
+def places(counts: np.ndarray) -> np.ndarray:
+    """Each subword's place: the most frequent have their own."""
+    place = np.full(len(counts), SUBWORDS, dtype=np.int64)
+    place[np.argsort(-counts, kind="stable")[:SUBWORDS]] = np.arange(min(SUBWORDS, len(counts)))
+    return place
+
+
+def pair_counts(place: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How often each place follows each other one, as one row of cells."""
+    if len(bounds) < 2:
+        return np.zeros((SUBWORDS + 2) ** 2, dtype=np.int64)
+    last, following, _ = streams(place, ids, bounds)
+    return np.bincount(last * (SUBWORDS + 2) + following, minlength=(SUBWORDS + 2) ** 2)
+
+
+def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a column of stored texts one after another, and the texts' bounds."""
+    raw = column.to_pylist()
+    return np.frombuffer(b"".join(raw), dtype="<u4"), np.cumsum([0, *(len(x) // 4 for x in raw)])
+
+
+def summed(coded: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all stored texts of ``count``, which gives ``size`` numbers for some of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            for i in range(0, len(batch), ROWS):
+                total += count(*joined(batch.column(0).slice(i, ROWS)))
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+
+    found = coded.mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size, dtype=np.int64)
+    out[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    return out
+
+
+def learn(docs: DataFrame, tokenizer_path: str) -> AttentionModel:
+    """The model of all texts of ``docs``."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer_path)
+        for batch in batches:
+            for i in range(0, len(batch), ROWS):
+                ids, bounds = encoder.encode(batch.column(0).slice(i, ROWS))
+                yield pa.RecordBatch.from_arrays([pa.array(
+                    [ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["ids"])
+
+    size = word_encoder(tokenizer_path).size
+    coded = staged(docs.select("text").mapInArrow(encode, "ids binary"), "training-ids")
+    place = places(summed(coded, lambda ids, _: np.bincount(ids, minlength=size), size))
+    pairs = summed(coded, lambda ids, bounds: pair_counts(place, ids, bounds), (SUBWORDS + 2) ** 2)
+    share, width = max(1, min(FIT_SHARE, coded.count() // FIT_ROWS)), 4 * PIECE
+    pieces = coded.select("ids", F.explode(F.expr(f"sequence(0, cast(greatest(length(ids) - 1, 0) div {width} as int))")).alias("at")) \
+        .select(F.expr(f"substring(ids, at * {width} + 1, {width})").alias("ids"))
+    sample = pieces.filter(F.pmod(F.xxhash64("ids"), F.lit(share)) == 0).orderBy(F.xxhash64("ids")).toArrow()
+    return fit(*joined(sample.column(0)), size, place, pairs)
+
+
+def fit(ids: np.ndarray, bounds: np.ndarray, size: int, place: np.ndarray | None = None, pairs: np.ndarray | None = None,
+        seed: int = 3) -> AttentionModel:
+    """Train on texts given as ids one after another; without texts all subwords are about equally likely.
+
+    Places and pair counts are those of these texts unless they are given.
+    """
     rng = np.random.default_rng(seed)
-    counts = np.bincount(ids, minlength=size)
-    place = np.full(size, SUBWORDS, dtype=np.int64)
-    place[np.argsort(-counts, kind="stable")[:SUBWORDS]] = np.arange(min(SUBWORDS, size))
+    if place is None:
+        place = places(np.bincount(ids, minlength=size))
+    if pairs is None:
+        pairs = pair_counts(place, ids, bounds)
     last, following, text = streams(place, ids, bounds)
-    places = SUBWORDS + 2
-    pairs = np.bincount(last * places + following, minlength=places * places).reshape(places, places).astype(np.float32) \
-        if len(ids) else np.zeros((places, places), dtype=np.float32)
+    pairs = pairs.reshape(SUBWORDS + 2, SUBWORDS + 2).astype(np.float32)
     single = pairs.sum(axis=0) + 0.1
     single /= single.sum()
     kinds = (pairs > 0).sum(axis=1, keepdims=True)
@@ -118,14 +182,14 @@ def fit(ids: np.ndarray, bounds: np.ndarray, size: int, seed: int = 3) -> Attent
     chances /= chances.sum(axis=1, keepdims=True)
 
     group = alike(pairs, rng)
-    grouped = np.zeros((places, GROUPS), dtype=np.float32)
+    grouped = np.zeros((SUBWORDS + 2, GROUPS), dtype=np.float32)
     np.add.at(grouped.T, group, chances.T)
     follows = np.log(np.maximum(grouped, 1e-9)).astype(np.float32)
     within = np.log(chances) - follows[:, group]
     within[:, SUBWORDS] -= np.log(max(size - SUBWORDS, 1))  # one of all other subwords
     small = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
-    model = AttentionModel(place, group, within.astype(np.float32), follows, small(places, WIDTH), small(places, WIDTH),
-                           small(places, WIDTH) * 5, np.zeros(2 * HALF, dtype=np.float32), small(WIDTH, GROUPS) * 0)
+    model = AttentionModel(place, group, within.astype(np.float32), follows, small(SUBWORDS + 2, WIDTH), small(SUBWORDS + 2, WIDTH),
+                           small(SUBWORDS + 2, WIDTH) * 5, np.zeros(2 * HALF, dtype=np.float32), small(WIDTH, GROUPS) * 0)
     train(model, last, following, text)
     return model
 
@@ -223,9 +287,7 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_path: str) -> D
     frequent = counts.filter(F.col("n") >= least).toArrow()
     hashes, amounts = (frequent.column(i).to_numpy() for i in (0, 1))
     order = np.argsort(hashes.view(np.uint64))
-    encoder = word_encoder(tokenizer_path)
-    sample = text_sample(learnt, FIT_ROWS, FIT_LETTERS)
-    model = fit(*encoder.encode(pa.array(sample, pa.large_string())), encoder.size)
+    model = learn(learnt, tokenizer_path)
     shared = spark.sparkContext.broadcast((tuple(model), hashes.view(np.uint64)[order], amounts[order]))
     known_to_all = least == 1
 

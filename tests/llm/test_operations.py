@@ -236,6 +236,16 @@ def test_language_model_scores(spark):
     assert attention.score_documents(docs.limit(0), F.lit(False), WORDS).count() == 0
 
 
+def test_long_texts_teach_subwords(spark):
+    # made-up prose, and words that only one long text has
+    r = random.Random(4)
+    story = lambda n: " ".join(r.choices("river mountain water forest winter summer".split(), k=n))
+    rows = [(i, prose(i, 50)) for i in range(300)] + [(1000, story(5000)), (1001, story(200))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    held_out = attention.score_documents(docs, F.col("doc_id") == 1001, WORDS).filter("held_out").first()
+    assert held_out["score"] / held_out["n_tokens"] > -1
+
+
 def test_windows_score_each_subword_alike_wherever_a_batch_begins():
     ids, bounds = word_encoder(WORDS).encode(pa.array([prose(i, 100) for i in range(60)]))
     model = attention.fit(ids, bounds, word_encoder(WORDS).size)
