@@ -82,12 +82,19 @@ class CollisionIndex:
                 low, size = (x[0] for x in self.windows(centres[row:row + 1], width))
 
     def nearest(self, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, numbers and inner products of its best k candidates whose id isn't its own."""
-        for query, name, found in zip(queries, own, self.candidates(queries), strict=True):
+        """For each query, numbers and inner products of its best k candidates of different ids, its own left out."""
+        # vectors of one id could take all places among the candidates, so then all are compared
+        repeated = len(np.unique(ids)) < len(ids)
+        candidates = (np.arange(len(ids)) for _ in queries) if repeated else self.candidates(queries)
+        for query, name, found in zip(queries, own, candidates, strict=True):
             products = self.vectors[found] @ query
             products[ids[found] == name] = -np.inf
-            some = np.flatnonzero(products >= np.partition(products, -k)[-k]) if len(found) > k else np.arange(len(found))
-            best = some[np.lexsort((ids[found[some]], -products[some]))][:k]
+            some = np.flatnonzero(products >= np.partition(products, -k)[-k]) if len(found) > k and not repeated \
+                else np.arange(len(found))
+            best = some[np.lexsort((ids[found[some]], -products[some]))]
+            if repeated:
+                best = best[np.sort(np.unique(ids[found[best]], return_index=True)[1])]
+            best = best[:k]
             best = best[products[best] > -np.inf]
             yield found[best], products[best]
 
@@ -122,7 +129,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     left = dealt(rows, "row_block", n_rows, "query_block", n_asked).groupBy("vector_length", "row_block", "query_block")
     right = dealt(asked, "query_block", n_asked, "row_block", n_rows).groupBy("vector_length", "row_block", "query_block")
 
+    def once(block: pd.DataFrame) -> pd.DataFrame:
+        same = pd.DataFrame({"id": block["id"], "vector": [v.tobytes() for v in block["vector"]]}).duplicated()
+        return block[~same].reset_index(drop=True)
+
     def search(block: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        block, wanted = once(block), once(wanted)
         found = {"query_id": [], "id": [], "score": []}
         for i in range(0, len(block) if len(wanted) else 0, 60_000):  # places are 16-bit numbers
             ids, index = block["id"].to_numpy()[i:i + 60_000], CollisionIndex(np.stack(block["vector"][i:i + 60_000]))
@@ -136,5 +148,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     kind = vectors.schema[id_col].dataType.simpleString()
     near = left.cogroup(right).applyInPandas(search, f"query_id {kind}, id {kind}, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
+    best = near.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
         .select("query_id", "rank", F.col("id").alias(id_col), "score")

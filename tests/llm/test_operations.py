@@ -221,6 +221,21 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 300 and set(found) == set(range(0, 3000, 100))
 
 
+def test_repeated_ids_are_found_once(spark):
+    rng = np.random.default_rng(1)
+    vectors = [(i, rng.standard_normal(8)) for i in range(1000)]
+    vectors += [(7, 3 * vectors[0][1] + rng.standard_normal(8) / 10) for _ in range(500)] + vectors[:20] * 2
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in vectors], "vec_id bigint, embedding array<double>")
+    found, by_id = defaultdict(list), defaultdict(list)
+    for i, v in vectors:
+        by_id[i].append(v)
+    for r in collision_search.nearest_vectors(rows, rows.filter("vec_id < 5"), k=10).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["vec_id"])
+    for q in range(5):
+        best = {i: max(v @ vectors[q][1] for v in vs) for i, vs in by_id.items() if i != q}
+        assert found[q] == sorted(best, key=best.get, reverse=True)[:10]
+
+
 def test_language_model_scores(spark):
     rows = [(i, prose(i, 50)) for i in range(300)] + [(300, None), (301, "Ba BA ba"), (301, "Ba BA ba"), (302, LONG)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
