@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import attention, bloom_dedup, byte_bpe, collision_search, order_minhash, packing, quality, \
-    token_store, toxicity
+from martwright.llm import attention, bloom_dedup, byte_bpe, collision_search, language_id, order_minhash, packing, \
+    quality, token_store, toxicity
 from martwright.session import new_run_dir
 
 #: Scores from which a document counts as toxic, and as good.
@@ -89,3 +89,11 @@ def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, which row with its text stays."""
     return bloom_dedup.exact_groups(table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learnt from those outside the held-out third."""
+    docs = table(spark, source_dir, "documents")
+    model = language_id.fit_languages(docs.filter(~in_fold(3, 1)))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", in_fold(3, 1).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "known")
