@@ -3,14 +3,15 @@
 A document's shingles are labelled with their occurrence number, so each is unique. A sketch takes the few
 labelled shingles with the least hashes and keeps them in text order; two documents share it only if they
 share those shingles and their order. Several sketches with own hashes make it all but sure that documents
-of the required similarity share some. Short texts have too few shingles for that, so each of their shingles also
-counts as a sketch.
+of the required similarity share some. Short texts have too few shingles for that, so they get further sketches of
+fewer shingles.
 
 In each group of documents that share a sketch, all are compared with one of them, another in each group, which
 joins a group of true copies. Texts made from one template can share a sketch and yet be too different, while
-some of them are similar. So where a larger group is left with several classes, its documents are searched
-for every similar pair across classes: with shingles in one common order, the rarest first, two similar documents
-share one near the start of both.
+some of them are similar. So where a larger group is left with several classes, its documents are grouped anew
+by fresh sketches that keep more shingles, which closer texts share, and so on until the groups agree or
+the last round is done. Each round compares a document with at most four others for each of its sketches, and only
+with those of other classes.
 
 A compared pair is linked if a banded alignment of the shingles finds them similar: the shingles that both
 have in the same order, at places that differ by no more than the band, over all shingles of the two.
@@ -35,16 +36,20 @@ SIMILARITY = 0.8
 #: Sketches of a document, and the least shingles that each keeps. Documents of similarity 0.8 share a
 #: sketch with a chance of 0.8 ** 8, so of 48 they share about eight and miss all of them once in 7000.
 SKETCHES, KEPT = 48, 8
-#: Texts of at most so many shingles are grouped by each shingle too.
-SHORT = 64
+#: Texts of at most so many shingles get SHORT_SKETCHES more, which keep SHORT_KEPT.
+SHORT, SHORT_SKETCHES, SHORT_KEPT = 64, 16, 3
+#: Sketches and kept shingles of each further round.
+ROUNDS = ((160, 16), (384, 20), (256, 24))
 #: Least share of equal single minima for a pair to be aligned; it varies by about 0.06 around the similarity.
-LIKELY = 0.6
-#: Two similar documents have at most this share of their shingles, counted together, without a partner.
-UNMATCHED = (1 - SIMILARITY) / (1 + SIMILARITY)
-#: Shingles are counted in so many places by their leading bits; those that share one count as equally rare.
-COUNT_BITS = 20
-ROWS = 500
-MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+LIKELY = 0.5
+ROWS = 100
+
+
+def multipliers(seed: int, n: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(1, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+FIRST, BRIEF = multipliers(5, SKETCHES), multipliers(6, SHORT_SKETCHES)
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -68,16 +73,16 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return codes
 
 
-def sketch(codes: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """The document's sketches as 64-bit keys, and one byte of each sketch's least hash."""
-    keys, least = np.empty(SKETCHES, dtype=np.uint64), np.empty(SKETCHES, dtype=np.uint64)
-    kept, step = min(KEPT, len(codes)), max(1, 500_000 // len(codes))
-    for j in range(0, SKETCHES, step):
-        hashes = codes[None, :] * MULTIPLIERS[j:j + step, None]
+def sketch(codes: np.ndarray, factors: np.ndarray, most: int) -> tuple[np.ndarray, bytes]:
+    """A 64-bit key for each factor, of the ``most`` shingles with the least hashes, and one byte of each least hash."""
+    keys, least = np.empty(len(factors), dtype=np.uint64), np.empty(len(factors), dtype=np.uint64)
+    kept, step = min(most, len(codes)), max(1, 500_000 // len(codes))
+    for j in range(0, len(factors), step):
+        hashes = codes[None, :] * factors[j:j + step, None]
         hashes ^= hashes >> np.uint64(32)
         at = np.sort(np.argpartition(hashes, kept - 1, axis=1)[:, :kept], axis=1)  # in text order
-        chosen, rows = codes[at], np.arange(j, min(j + step, SKETCHES))
-        key = rows.astype(np.uint64)
+        chosen, rows = codes[at], slice(j, min(j + step, len(factors)))
+        key = factors[rows].copy()
         for i in range(kept):
             key = mixed(key * np.uint64(31) + chosen[:, i])
         keys[rows], least[rows] = key, hashes.min(axis=1)
@@ -118,11 +123,13 @@ def text_sketches(docs: DataFrame) -> DataFrame:
                 for k in full.tolist():
                     own = words[bounds[k]:bounds[k + 1]]
                     codes = shingles(own)
-                    keys, least = sketch(codes)
+                    keys, least = sketch(codes, FIRST, KEPT)
+                    if len(codes) <= SHORT:
+                        keys = np.concatenate([keys, sketch(codes, BRIEF, SHORT_KEPT)[0]])
                     out["n"].append(len(codes))
                     places = np.arange(len(own), dtype=np.uint64)
                     out["same"].append(np.array([mixed(own + places * np.uint64(c)).sum() for c in (3, 5)]).tobytes())
-                    out["keys"].append((np.concatenate([keys, codes]) if len(codes) <= SHORT else keys).view(np.int64))
+                    out["keys"].append(keys.view(np.int64))
                     out["least"].append(least)
                 types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
                 yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(full)), *(
@@ -147,58 +154,39 @@ def ordered_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def unsettled(groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """``id`` and ``class`` of documents in groups of several classes where not all were compared."""
+    """``id`` of documents in groups of several classes where not all were compared."""
     members = groups.filter("size > 2").join(classes, F.col("doc_id") == F.col("node"), "left") \
         .select("key", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     several = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
-    return members.join(several, "key").select(F.col("doc_id").alias("id"), "class").distinct()
+    return members.join(several, "key").select(F.col("doc_id").alias("id")).distinct()
 
 
-def pairs_across_classes(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of the members (``id``, ``class``), among them all similar ones of two classes."""
-    kind = members.schema["id"].dataType.simpleString()
-    codes = shingle_codes(docs, members.select("id"))
+def regrouped(codes: DataFrame, classes: DataFrame, seed: int, sketches: int, kept: int) -> DataFrame:
+    """Groups that share a fresh sketch and have several classes: ``key``, ``doc_id``, ``size`` and ``others``.
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for batch in batches:
-            for raw in batch.column(0).to_pylist():
-                np.add.at(n, np.frombuffer(raw, dtype="<u4") >> np.uint32(32 - COUNT_BITS), 1)
-        used = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], ["place", "n"])
-
-    counts = codes.select("codes").mapInArrow(tally, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    often = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    often[counts.column(0).to_numpy()] = counts.column(1).to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(often)
+    The others are the first and last of the group by two hashes, where they are of another class.
+    """
+    kind = codes.schema["id"].dataType.simpleString()
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = multipliers(seed, sketches)
         for batch in batches:
             for i in range(0, len(batch), ROWS):
-                some, found = batch.slice(i, ROWS), []
-                sizes = np.zeros(len(some), dtype=np.int64)
-                for k, raw in enumerate(some.column(2).to_pylist()):
-                    own = np.frombuffer(raw, dtype="<u4")
-                    sizes[k] = len(own)
-                    order = np.lexsort((own, shared.value[own >> np.uint32(32 - COUNT_BITS)]))
-                    found.append(own[order[:int((1 - SIMILARITY) * len(own) + 1e-6) + 1]])
-                taken = np.array([len(x) for x in found])
-                owner = np.repeat(np.arange(len(some)), taken)
-                yield pa.RecordBatch.from_arrays([
-                    some.column(0).take(pa.array(owner)), some.column(1).take(pa.array(owner)), pa.array(sizes[owner]),
-                    pa.array(np.concatenate(found).astype(np.int64)),
-                    pa.array(np.arange(len(owner)) - np.repeat(np.cumsum(taken) - taken, taken))], ["id", "class", "n", "shingle", "place"])
-
-    rows = staged(codes.join(members, "id").select("id", "class", "codes").mapInArrow(
-        rarest, f"id {kind}, class {kind}, n bigint, shingle bigint, place bigint"), "rare-shingles")
-    several = rows.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
-    rows = rows.join(several.select("shingle"), "shingle")
-    # of two similar documents, at least one has the shared shingle this early
-    early = rows.filter(F.col("place") <= F.col("n") * UNMATCHED + 1e-6)
-    other = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "class", "n", "place")))
-    near = (F.col("place") + F.col("other_place") <= (F.col("n") + F.col("other_n")) * UNMATCHED + 1e-6) \
-        & (F.least("n", "other_n") >= F.greatest("n", "other_n") * SIMILARITY - 1e-6)
-    return ordered_pairs(early.join(other, "shingle").filter(near & (F.col("class") != F.col("other_class"))).select("id", "other_id"))
+                some = batch.slice(i, ROWS)
+                keys = [sketch(np.frombuffer(raw, dtype="<u4").astype(np.uint64) + np.uint64(1), factors, kept)[0]
+                        for raw in some.column(2).to_pylist()]
+                owner = pa.array(np.repeat(np.arange(len(some)), sketches))
+                yield pa.RecordBatch.from_arrays([some.column(0).take(owner), some.column(1).take(owner),
+                                                  pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "class", "key"])
+
+    known = codes.join(classes.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("class"), "codes")
+    rows = staged(known.mapInArrow(run, f"doc_id {kind}, class {kind}, key bigint"), "fresh-sketches")
+    own, hashes = F.struct("class", "doc_id"), [F.xxhash64("key", "doc_id", F.lit(i)) for i in range(2)]
+    ends = F.array_distinct(F.array(*(pick(own, h) for h in hashes for pick in (F.min_by, F.max_by))))
+    groups = rows.groupBy("key").agg(ends.alias("ends"), F.count(F.lit(1)).alias("size"),
+                                     F.min("class").alias("low"), F.max("class").alias("high"))
+    others = F.transform(F.filter("ends", lambda end: end["class"] != F.col("class")), lambda end: end["doc_id"])
+    return rows.join(groups.filter("low != high"), "key").select("key", "doc_id", "size", others.alias("others"))
 
 
 def _equal_bytes(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -271,9 +259,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     links = linked_pairs(docs, distinct, ordered_pairs(groups.select("doc_id", "first")))
     save = lambda df: staged(df, "links")
     classes = connected_components(links.unionByName(copies).select(F.col("a").alias("src"), F.col("b").alias("dst")), save)
-    unclear = staged(unsettled(groups, classes), "unsettled")
-    if not unclear.isEmpty():
-        more = linked_pairs(docs, distinct, pairs_across_classes(docs, unclear))
+    codes = None
+    for seed, (sketches_more, kept) in enumerate(ROUNDS, 7):
+        unclear = staged(unsettled(groups, classes), "unsettled")
+        if unclear.isEmpty():
+            break
+        codes = shingle_codes(docs, unclear) if codes is None else codes.join(unclear, "id", "left_semi")
+        groups = staged(regrouped(codes, classes, seed, sketches_more, kept), "fresh-groups")
+        more = linked_pairs(docs, distinct, ordered_pairs(groups.select("doc_id", F.explode("others").alias("other"))))
         classes = connected_components(more.union(classes.select("node", "component")).toDF("src", "dst"), save)
     rows = docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left") \
         .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
