@@ -6,8 +6,7 @@ share those shingles and their order. Several sketches with own hashes make it a
 of the required similarity share some. Short texts have too few shingles for that, so they get further sketches of
 fewer shingles.
 
-In each group of documents that share a sketch, all are compared with one of them, another in each group, which
-joins a group of true copies. Texts made from one template can share a sketch and yet be too different, while
+In each group of documents that share a sketch, all are compared with one of them, which joins a group of true copies. Texts made from one template can share a sketch and yet be too different, while
 some of them are similar. So where a larger group is left with several classes, its documents are grouped anew
 by fresh sketches that keep more shingles, which closer texts share, and so on until the groups agree or
 the last round is done. Each round compares a document with at most four others for each of its sketches, and only
@@ -142,8 +141,8 @@ def text_sketches(docs: DataFrame) -> DataFrame:
 def sketch_groups(sketches: DataFrame) -> DataFrame:
     """``key``, ``doc_id``, ``first`` and ``size`` of the documents in groups of two or more that share a sketch."""
     rows = sketches.select("doc_id", F.explode("keys").alias("key"))
-    groups = rows.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("key", "doc_id")).alias("first"),
-                                     F.count(F.lit(1)).alias("size"))
+    # one order for all groups: those of the same documents mostly name the same first one
+    groups = rows.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("first"), F.count(F.lit(1)).alias("size"))
     return rows.join(groups.filter("size > 1"), "key")
 
 
@@ -214,8 +213,8 @@ def shingle_codes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return staged(texts.mapInArrow(code, f"id {kind}, codes binary"), "shingle-codes")
 
 
-def linked_pairs(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs whose texts align."""
+def likely_pairs(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs with enough equal minima."""
     kind = sketches.schema["doc_id"].dataType.simpleString()
     least = sketches.select(F.col("doc_id").alias("id"), "least")
     both = pairs.join(least.select(F.col("id").alias("a"), F.col("least").alias("x")), "a") \
@@ -227,9 +226,12 @@ def linked_pairs(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> Data
                 good = pa.array(_equal_bytes(batch.column(2), batch.column(3)) >= LIKELY)
                 yield batch.select(["a", "b"]).filter(good)
 
-    likely_pairs = staged(both.mapInArrow(likely, f"a {kind}, b {kind}"), "likely-pairs")
-    wanted = likely_pairs.select(F.col("a").alias("id")).union(likely_pairs.select("b")).distinct()
-    codes = shingle_codes(docs, wanted)
+    return staged(both.mapInArrow(likely, f"a {kind}, b {kind}"), "likely-pairs")
+
+
+def aligned_pairs(codes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs whose texts align, by the shingles of both (``id``, ``codes``)."""
+    kind = codes.schema["id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,7 +239,7 @@ def linked_pairs(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> Data
                     for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    return likely_pairs.join(codes.select(F.col("id").alias("b"), F.col("codes").alias("y")), "b") \
+    return pairs.join(codes.select(F.col("id").alias("b"), F.col("codes").alias("y")), "b") \
         .join(codes.select(F.col("id").alias("a"), F.col("codes").alias("x")), "a").select("a", "b", "x", "y") \
         .mapInArrow(align, f"a {kind}, b {kind}")
 
@@ -256,7 +258,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     copies = members.filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     distinct = sketches.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     groups = staged(sketch_groups(distinct), "sketch-groups")
-    links = linked_pairs(docs, distinct, ordered_pairs(groups.select("doc_id", "first")))
+    likely = likely_pairs(distinct, ordered_pairs(groups.select("doc_id", "first")))
+    wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
+    links = aligned_pairs(shingle_codes(docs, wanted), likely)
     save = lambda df: staged(df, "links")
     classes = connected_components(links.unionByName(copies).select(F.col("a").alias("src"), F.col("b").alias("dst")), save)
     codes = None
@@ -266,7 +270,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             break
         codes = shingle_codes(docs, unclear) if codes is None else codes.join(unclear, "id", "left_semi")
         groups = staged(regrouped(codes, classes, seed, sketches_more, kept), "fresh-groups")
-        more = linked_pairs(docs, distinct, ordered_pairs(groups.select("doc_id", F.explode("others").alias("other"))))
+        more = aligned_pairs(codes, ordered_pairs(groups.select("doc_id", F.explode("others").alias("other"))))
         classes = connected_components(more.union(classes.select("node", "component")).toDF("src", "dst"), save)
     rows = docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left") \
         .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))

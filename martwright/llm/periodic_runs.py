@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from martwright.llm.tables import slices
 from martwright.llm.words import Block, mixed, span_hashes, text_bytes, word_spans
 
 #: A run has at least so many words, and so many periods.
@@ -30,7 +31,7 @@ LEAST_WORDS, LEAST_PERIODS = 24, 3
 SMALLEST = 3
 #: Every run repeats a passage of at least this many words (2 ** 4) within its text.
 REPEATED = 4
-#: Bytes of text taken together; a longer text is taken alone.
+#: Bytes of text taken together.
 SLICE_BYTES = 1_000_000
 
 
@@ -204,16 +205,6 @@ def strongest(runs: Runs) -> dict[str, int] | None:
     return best and dict(zip(Runs._fields, best, strict=True))
 
 
-def slices(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of up to ``SLICE_BYTES`` of text in column ``at``, one row at least."""
-    _, bounds = text_bytes(batch.column(at))
-    row = 0
-    while row < len(batch):
-        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, side="right")) - 1)
-        yield batch.slice(row, end - row)
-        row = end
-
-
 def periodic_runs(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, its ``runs``, the ``strongest`` of them and its ``collapsed`` text.
 
@@ -226,7 +217,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in slices(batch, 1):
+            for some in slices(batch, 1, SLICE_BYTES):
                 runs, bounds = text_runs(some.column(1))
                 own = [Runs(*(x[a:b] for x in runs)) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
                 texts = some.column(1).cast(pa.large_binary()).to_pylist()

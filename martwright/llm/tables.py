@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.words import text_bytes
 from martwright.session import new_run_dir
 
 
@@ -44,11 +45,26 @@ def text_sample(docs: DataFrame, rows: int, letters: int) -> list[str]:
     return [text for _, text in sorted(found)]
 
 
+def slices(batch: pa.RecordBatch, at: int, most: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of up to ``most`` bytes of text in column ``at``, one row at least."""
+    _, bounds = text_bytes(batch.column(at))
+    row = 0
+    while row < len(batch):
+        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + most, side="right")) - 1)
+        yield batch.slice(row, end - row)
+        row = end
+
+
+#: Bytes of text that are judged together, which bounds the memory of a task.
+JUDGED_BYTES = 500_000
+
+
 def keep_texts(docs: DataFrame, judge: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose text ``judge`` accepts, in place and with all their columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(judge(batch.column(at)), pa.bool_()))
+            for some in slices(batch, at, JUDGED_BYTES):
+                yield some.filter(pa.array(judge(some.column(at)), pa.bool_()))
 
     at = docs.columns.index("text")
     return docs.mapInArrow(run, docs.schema)

@@ -65,11 +65,11 @@ def test_short_texts_that_differ_at_their_end_are_found(spark, n):
 def test_compared_pairs_grow_in_step_with_a_group(spark, monkeypatch):
     counts = []
 
-    def counted(docs, sketches, pairs, real=order_minhash.linked_pairs):
+    def counted(codes, pairs, real=order_minhash.aligned_pairs):
         counts[-1] += pairs.count()
-        return real(docs, sketches, pairs)
+        return real(codes, pairs)
 
-    monkeypatch.setattr(order_minhash, "linked_pairs", counted)
+    monkeypatch.setattr(order_minhash, "aligned_pairs", counted)
     for size in (400, 800):
         r = random.Random(3)
         text = words(r, 80)
