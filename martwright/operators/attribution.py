@@ -90,6 +90,72 @@ def multi_touch(assigned: DataFrame, conversions: DataFrame, model: str,
                         ["conversion_id", "user", "converted_at", "touch_id", "channel", "credit"])
 
 
+def channel_credits(assigned: DataFrame, conversions: DataFrame, half_life_days: float = 7.0) -> DataFrame:
+    """Per channel: conversions it had a touch of, and its credit as first touch, last touch, linear and time decay.
+
+    A conversion without touches counts for ``direct`` with credit 1 in each model, so each model's
+    credit sums to the number of conversions.
+    """
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    weight = F.pow(F.lit(2.0), -(micros("converted_at") - micros("touch_at")) / F.lit(DAY_MICROS * half_life_days))
+    touches = assigned.filter("conversion_id is not null").withColumn("w", weight)
+    place = F.struct("touch_at", "touch_id")
+    totals = touches.groupBy("conversion_id").agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("total"),
+                                                  F.min(place).alias("first"), F.max(place).alias("last"))
+    shares = touches.join(totals, "conversion_id").groupBy("conversion_id", "channel").agg(
+        F.max((place == F.col("first")).cast("double")).alias("first_touch"),
+        F.max((place == F.col("last")).cast("double")).alias("last_touch"),
+        F.sum(1 / F.col("n")).alias("linear"), F.sum(F.col("w") / F.col("total")).alias("time_decay"))
+    models = ["first_touch", "last_touch", "linear", "time_decay"]
+    alone = conversions.join(totals, "conversion_id", "left_anti").select(
+        "conversion_id", F.lit("direct").alias("channel"), *(F.lit(1.0).alias(c) for c in models))
+    return shares.unionByName(alone).groupBy("channel").agg(F.count(F.lit(1)).alias("conversions"),
+                                                            *(F.sum(c).alias(c) for c in models))
+
+
+def conversion_paths(assigned: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Per path of channels: its conversions, their touches and the mean days from first touch to conversion.
+
+    A channel that follows itself is named once; those repeats are dropped before a conversion's path is
+    put together, so a path is no longer than its text. A conversion without touches has the path ``direct``.
+    """
+    touches = assigned.filter("conversion_id is not null")
+    order = [F.col("touch_at"), F.col("touch_id")]
+    steps = ordered_scan(touches, ["conversion_id"], order, hour_index("touch_at"), lag=["channel"]) \
+        .filter("prev_channel is null or prev_channel != channel")
+    paths = steps.groupBy("conversion_id").agg(F.array_join(
+        F.transform(F.array_sort(F.collect_list(F.struct(*order, "channel"))), lambda t: t["channel"]), " > ").alias("path"))
+    spans = touches.groupBy("conversion_id").agg(F.count(F.lit(1)).alias("touches"), F.min("touch_at").alias("first"))
+    days = (F.unix_micros(F.col("converted_at").cast("timestamp")) - F.unix_micros(F.col("first").cast("timestamp"))) / DAY_MICROS
+    return conversions.join(spans, "conversion_id", "left").join(paths, "conversion_id", "left") \
+        .groupBy(F.coalesce("path", F.lit("direct")).alias("path")).agg(
+            F.count(F.lit(1)).alias("conversions"), F.coalesce(F.sum("touches"), F.lit(0)).cast("bigint").alias("touches"),
+            F.avg(days).alias("avg_days_to_convert"))
+
+
+def experiment_results(exposures: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Per experiment and variant: visitors, how many convert, and the z-score against the other variants together.
+
+    A visitor belongs to the variant of their first exposure (``experiment``, ``variant``, ``visitor``, ``event_time``,
+    ``event_id``, ``entity_index``) and converts by any conversion from then on.
+    """
+    at = F.struct("event_time", "event_id", "entity_index")
+    visitors = exposures.groupBy("experiment", "visitor").agg(
+        F.min_by("variant", at).alias("variant"), F.min("event_time").alias("since"),
+        (F.min("variant") != F.max("variant")).alias("switched"))
+    last = conversions.filter("user is not null").groupBy(F.col("user").alias("visitor")).agg(F.max("converted_at").alias("last"))
+    counts = visitors.join(last, "visitor", "left").groupBy("experiment", "variant").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count_if("switched").alias("switched"),
+        F.count_if(F.col("last") >= F.col("since")).alias("converted"))
+    n, hits = F.col("visitors"), F.col("converted")
+    totals = counts.groupBy("experiment").agg(F.sum("visitors").alias("all"), F.sum("converted").alias("all_converted"))
+    others, rate = F.col("all") - n, F.col("all_converted") / F.col("all")
+    spread = F.sqrt(rate * (1 - rate) * (1 / n + F.try_divide(F.lit(1.0), others)))
+    score = F.try_divide(hits / n - F.try_divide(F.col("all_converted") - hits, others), spread)
+    return counts.join(totals, "experiment").select(
+        "experiment", "variant", "visitors", "switched", "converted", (hits / n).alias("conversion_rate"), score.alias("z_score"))
+
+
 def markov_removal_effects(spark: SparkSession, assigned: DataFrame, conversions: DataFrame,
                            touches: DataFrame) -> DataFrame:
     """Channel credit from removal effects of a first-order Markov chain over channel paths.

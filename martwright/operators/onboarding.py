@@ -292,3 +292,19 @@ def country_resolution(log: DataFrame, countries: DataFrame) -> DataFrame:
     return resolved.select(
         "country", F.col("country_key").isNotNull().alias("matched"), "country_key",
         F.col("country_iso_name").alias("country_full_name"), "region", "risk_level", "applications")
+
+
+def opportunity_funnel(mart: DataFrame, log: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Per month and lead source of opportunities: how many apply, are reviewed and are onboarded.
+
+    An application belongs to its last known opportunity; several applications of one opportunity count once.
+    """
+    owner = log.groupBy(KEY).agg(latest_non_null("opportunity_id", change_order(log, key=KEY)).alias("opportunity_id"))
+    stages = owner.join(mart, KEY).groupBy("opportunity_id").agg(
+        F.max(F.col("hours_to_initial_review").isNotNull()).alias("reviewed"),
+        F.max(F.col("merchant_account_id").isNotNull()).alias("onboarded"), F.lit(True).alias("applied"))
+    onboarded = F.count_if("onboarded")
+    return opportunities.join(stages, "opportunity_id", "left") \
+        .groupBy(F.trunc(F.to_date("created_at"), "MM").alias("opportunity_month"), "lead_source_bucket").agg(
+            F.count(F.lit(1)).alias("opportunities"), F.count_if("applied").alias("applied"), F.count_if("reviewed").alias("reviewed"),
+            onboarded.alias("onboarded"), (onboarded / F.count(F.lit(1))).alias("onboarded_share"))

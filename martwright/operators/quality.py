@@ -7,7 +7,7 @@ the same run name replaces only its own partition.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,7 +69,7 @@ def freshness(tables: dict[str, tuple[DataFrame, str]], as_of: datetime,
     age = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return out.select(
         "table_name", "newest", age.alias("age_seconds"),
-        F.when(age.isNotNull() & (age <= warn_after_seconds), F.lit("pass"))
+        F.when(micros <= warn_after_seconds * 1_000_000, F.lit("pass"))
         .otherwise(F.lit("warn")).alias("status"))
 
 
@@ -96,6 +96,12 @@ class Rule:
     params: dict = field(default_factory=dict)
 
 
+def _outside(value: Column, rule: Rule) -> Column:
+    """Whether a value is below ``lo`` or above ``hi``; a missing bound is open."""
+    return F.coalesce((value < F.lit(rule.params.get("lo"))) | (value > F.lit(rule.params.get("hi"))),
+                      value < F.lit(rule.params.get("lo")), value > F.lit(rule.params.get("hi")), F.lit(False))
+
+
 def _violation(rule: Rule) -> Column:
     c = F.col(rule.column)
     if rule.kind == "not_null":
@@ -103,7 +109,7 @@ def _violation(rule: Rule) -> Column:
     if rule.kind == "in_set":
         return c.isNotNull() & ~c.isin(list(rule.params["values"]))
     if rule.kind == "between":
-        return c.isNotNull() & ((c < F.lit(rule.params["lo"])) | (c > F.lit(rule.params["hi"])))
+        return c.isNotNull() & _outside(c, rule)
     if rule.kind == "matches":
         return c.isNotNull() & ~c.rlike(rule.params["pattern"])
     raise ValueError(f"not a row rule: {rule.kind}")
@@ -121,7 +127,7 @@ def validate_batch(df: DataFrame, table_name: str, rules: list[Rule]) -> DataFra
                for i, r in enumerate(row_rules)]
     for r in rules:
         if r.kind == "row_count_between":
-            bad = (F.col("__n") < r.params["lo"]) | (F.col("__n") > r.params["hi"])
+            bad = _outside(F.col("__n"), r)
             structs.append(F.struct(F.lit(r.name).alias("rule"), F.lit(r.kind).alias("kind"),
                                     F.lit(None).cast("string").alias("column_name"), F.lit(r.tier).alias("tier"),
                                     F.col("__n").alias("element_count"),
@@ -202,3 +208,52 @@ def compare_with_last_run(stored: DataFrame, run: str) -> DataFrame:
     warns = F.when(count, value < threshold).otherwise(value > threshold)
     return stored.withColumn("threshold", before).select(
         run, "metric", "value", "threshold", F.when(fails, "failure").when(warns, "warning").otherwise("pass").alias("status"))
+
+
+def daily_counts(events: DataFrame, day: Column, name: str) -> DataFrame:
+    """Rows for each ``day`` and value of ``name``, from the value's first day to the last day of all, 0 included."""
+    counts = events.groupBy(day.alias("day"), name).agg(F.count(F.lit(1)).alias("events"))
+    last = counts.agg(F.max("day").alias("last"))  # one row
+    days = counts.groupBy(name).agg(F.min("day").alias("first")).crossJoin(F.broadcast(last)) \
+        .select(name, F.explode(F.sequence("first", "last")).alias("day"))
+    return days.join(counts, ["day", name], "left").select("day", name, F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))
+
+
+def volume_alerts(stored: DataFrame, name: str, weeks: int = 4) -> DataFrame:
+    """Stored daily counts against the mean of those of the same weekday in the ``weeks`` before.
+
+    None where some are expected is a failure; below half or above twice as many is a warning. A count
+    without earlier ones passes.
+    """
+    before = stored.select(F.explode(F.array(*[F.date_add("day", 7 * w) for w in range(1, weeks + 1)])).alias("day"), name,
+                           F.col("events").alias("earlier"))
+    expected = before.groupBy("day", name).agg(F.avg("earlier").alias("expected"))
+    n, usual = F.col("events"), F.col("expected")
+    status = F.when((n == 0) & (usual > 0), "failure").when((n < usual / 2) | (n > usual * 2), "warning").otherwise("pass")
+    return stored.join(expected, ["day", name], "left").select("day", name, "events", "expected", status.alias("status"))
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A rule's bound taken from a metric that an earlier run stored, times ``factor``."""
+
+    metric: str
+    factor: float = 1.0
+
+
+def bind_stored_bounds(rules: list[Rule], metrics: DataFrame, run: str, before: object) -> list[Rule]:
+    """The rules with each ``Stored`` parameter replaced by its metric's value in the last run before ``before``.
+
+    ``metrics`` has the rows ``metric`` and ``value`` of each ``run``. A metric that no earlier run stored leaves its
+    bound open. Only the values that rules name are collected.
+    """
+    named = {p.metric for r in rules for p in r.params.values() if isinstance(p, Stored)}
+    last = metrics.filter(F.col("metric").isin(list(named)) & (F.col(run) < F.lit(before))) \
+        .groupBy("metric").agg(F.max_by("value", run)).collect() if named else []
+    values = dict(tuple(r) for r in last)
+
+    def bound(p: object) -> object:
+        if not isinstance(p, Stored):
+            return p
+        return values[p.metric] * p.factor if values.get(p.metric) is not None else None
+    return [replace(r, params={k: bound(p) for k, p in r.params.items()}) for r in rules]

@@ -180,3 +180,9 @@ def dimension_snapshots(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def opportunity_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """How far the opportunities of each month and lead source get, those that never apply included."""
+    log, dims = _log(spark, base), _dims(spark, base)
+    return ob.opportunity_funnel(build_mart(log, dims), log, dims["dim_opportunity"])

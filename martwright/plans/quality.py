@@ -89,3 +89,13 @@ def validation_against_last_run(spark: SparkSession, base: str) -> DataFrame:
     stored = q.store_load_metrics(q.load_metrics(loads, "run_month"), "run_month", f"{path}/load_metrics")
     results = q.compare_with_last_run(stored, "run_month")
     return materialize_table(results, f"{path}/results", ["run_month"]).select(*results.columns)
+
+
+def event_volume_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Check each day's events of every type against the counts that earlier days' runs stored."""
+    use_utc(spark)
+    path = new_run_dir(spark, "event_volume_alerts")
+    events = read_source(spark, base, "web_events").select("event_name", "collector_tstamp")
+    counts = q.daily_counts(events, F.to_date("collector_tstamp"), "event_name")
+    stored = q.store_load_metrics(counts.repartition("day"), "day", f"{path}/daily_counts")
+    return q.volume_alerts(stored, "event_name")

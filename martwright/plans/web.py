@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 from itertools import count
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.business_time import elapsed, hour_index
 from martwright.operators import attribution as attr
+from martwright.operators import entities as ent
 from martwright.operators import identity as ident
 from martwright.operators import quality as q
 from martwright.operators import web
@@ -125,7 +127,11 @@ class WebModel:
 
     @cached_property
     def conversions(self) -> DataFrame:
-        conv = self.clean.filter(F.col("event_name") == "transaction")
+        return self.goal_conversions("transaction")
+
+    def goal_conversions(self, goal: str) -> DataFrame:
+        """The clean events named ``goal`` with the user they are attributed to."""
+        conv = self.clean.filter(F.col("event_name") == goal)
         stitched = ident.stitch_users(conv, self.identity)
         return stitched.select(F.col("event_id").alias("conversion_id"),
                                F.col("attributed_user_id").alias("user"),
@@ -216,6 +222,25 @@ def shredded_contexts(spark: SparkSession, base: str) -> DataFrame:
     return materialize_table(web.shred_contexts(m.kept), f"{run}/event_entities")
 
 
+def custom_schema_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The fields of every custom event and entity type; each type is written as a typed table of its own.
+
+    Only the names and types of fields reach the driver. Records are stored in a folder for each type, so
+    writing a table reads no other type's records.
+    """
+    m = WebModel.from_sources(spark, base, columns=["event_id", "unstruct_event", "contexts"])
+    run = new_run_dir(spark, "custom_schema_tables")
+    records = ent.custom_records(m.kept).withColumn("table", F.concat_ws("_", "origin", F.md5("schema")))
+    records = materialize_table(records, f"{run}/records", ["table"])
+    fields = materialize_table(ent.schema_fields(records), f"{run}/fields")
+    by_table: dict[str, dict[str, str]] = {r[0]: {} for r in records.select("table").distinct().collect()}
+    for f in fields.orderBy("field").collect():
+        by_table[f"{f['origin']}_{hashlib.md5(f['schema'].encode()).hexdigest()}"][f["field"]] = f["type"]
+    for table, types in by_table.items():
+        materialize_table(ent.typed_table(records.filter(F.col("table") == table), types), f"{run}/tables/{table}")
+    return fields
+
+
 # ---------------------------------------------------------------- page views, sessions, visitors
 
 def page_views(spark: SparkSession, base: str) -> DataFrame:
@@ -485,6 +510,37 @@ def markov_channel_attribution(spark: SparkSession, base: str) -> DataFrame:
     return attr.markov_removal_effects(spark, m.assigned, m.conversions_staged, m.touches)
 
 
+GOALS = ("transaction", "submit_form", "social_interaction")
+
+
+def goal_attribution(spark: SparkSession, base: str, goals: tuple[str, ...] = GOALS) -> DataFrame:
+    """Credit of each channel for each goal (an event name), with all models side by side."""
+    m = _model(spark, base, stage_kept=True)
+    touches = m.stage("touches", m.touches)
+    out = None
+    for i, goal in enumerate(goals):
+        conversions = m.stage(f"goal_conversions_{i}", m.goal_conversions(goal))
+        assigned = attr.assign_touches(touches, conversions)
+        credits = attr.channel_credits(assigned, conversions, HALF_LIFE_DAYS).select(F.lit(goal).alias("goal"), "*")
+        out = credits if out is None else out.unionByName(credits)
+    return out
+
+
+def conversion_paths(spark: SparkSession, base: str) -> DataFrame:
+    """The channel sequences that lead to conversions."""
+    m = _model(spark, base, stage_kept=True)
+    return attr.conversion_paths(m.assigned, m.conversions_staged)
+
+
+def experiment_results(spark: SparkSession, base: str) -> DataFrame:
+    """Conversion of each experiment's variants, with the z-score against its other variants."""
+    m = _whole_events(spark, base, stage_kept=True)
+    shown = web.shred_contexts(m.kept).filter("experiment is not null and variant is not null") \
+        .join(m.clean.select("event_id", "event_time", "domain_userid"), "event_id")
+    exposures = ident.stitch_users(shown, m.identity).withColumnRenamed("attributed_user_id", "visitor")
+    return attr.experiment_results(exposures, m.conversions)
+
+
 # ---------------------------------------------------------------- the whole model
 
 WEB_TABLES = ["page_views", "sessions", "web_users", "channels_daily"]
