@@ -17,16 +17,19 @@ from martwright.functions.web import event_time
 
 
 def identity_map(events: DataFrame, device_key: str = "domain_userid", user_col: str = "user_id",
-                 count_users: bool = False) -> DataFrame:
-    """Latest non-NULL user per device key by (event time, event id), with when it was seen."""
+                 count_users: bool = False, with_event: bool = False) -> DataFrame:
+    """Latest non-NULL user per device key by (event time, event id), with when it was seen.
+
+    ``with_event`` adds the id of the event it was seen in, which settles equal times when maps are merged.
+    """
     t = event_time()
     rows = events.filter(F.col(device_key).isNotNull() & F.col(user_col).isNotNull())
-    aggs = [F.max_by(F.struct(F.col(user_col).alias("user_id"), t.alias("mapped_at")),
+    aggs = [F.max_by(F.struct(F.col(user_col).alias("user_id"), t.alias("mapped_at"), "event_id"),
                      F.struct(t, F.col("event_id"))).alias("m")]
     if count_users:
         aggs.append(F.count_distinct(user_col).alias("users"))
     out = rows.groupBy(device_key).agg(*aggs)
-    cols = [device_key, "m.user_id", "m.mapped_at"] + (["users"] if count_users else [])
+    cols = [device_key, "m.user_id", "m.mapped_at"] + (["users"] if count_users else []) + (["m.event_id"] if with_event else [])
     return out.select(*cols)
 
 
