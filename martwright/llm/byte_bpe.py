@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BORDER = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 PIECE_LETTERS = 20_000
+#: White space as the split pattern knows it. A longer run than this is encoded as the one match that it is,
+#: because the library's pattern search fails on very long ones.
+SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = 10_000
 #: Rows that are handed back together.
 ROWS = 500
 
@@ -46,9 +50,17 @@ def pieces(text: str, size: int = PIECE_LETTERS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def encode_text(bpe, text: str) -> bytes:
+def encode_text(bpe, text: str, long_space: int = LONG_SPACE) -> bytes:
     """Ids of one text as little-endian unsigned 32-bit integers."""
-    return b"".join(np.array(bpe.encode_ordinary(p), dtype="<u4").tobytes() for p in pieces(text))
+    ids, start = [], 0
+    for run in re.finditer(f"[{SPACES}]{{{long_space},}}", text) if len(text) > long_space else ():
+        # before other signs, the last blank belongs to the next match
+        end = run.end() - (run.end() < len(text))
+        ids += [bpe.encode_ordinary(p) for p in pieces(text[start:run.start()])]
+        ids.append(bpe._encode_single_piece(text[run.start():end]))
+        start = end
+    ids += [bpe.encode_ordinary(p) for p in pieces(text[start:] if start else text)]
+    return b"".join(np.array(x, dtype="<u4").tobytes() for x in ids)
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:

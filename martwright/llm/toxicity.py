@@ -126,16 +126,9 @@ def highest(owner: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner[kept], value[kept]
 
 
-def fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
-    """Train on labelled texts; without both labels every text scores the share of toxic ones."""
-    toxic = np.asarray(toxic, dtype=bool)
-    flat = np.zeros(32 ** 3, dtype=np.float32)
-    if not len(toxic) or toxic.all() or not toxic.any():
-        share = float(toxic.mean()) if len(toxic) else 0.0
-        return ToxicityModel(flat, 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
+def telling_words(texts: list[str], toxic: np.ndarray, learn: np.ndarray) -> tuple[Counter, list[str]]:
+    """The words that set toxic texts apart, with how many texts each speaks for, and all words of clean texts."""
     bags = [sorted(set(words_of(t))) for t in texts]
-    learn = np.arange(len(toxic)) % 3 < 2  # the others calibrate
-    learn[[toxic.argmax(), toxic.argmin()]] = True
     seen, stems = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
     for bag, y, used in zip(bags, toxic.tolist(), learn.tolist(), strict=True):
         if used:
@@ -151,7 +144,19 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
         if y and used and bag:
             best = max(mark[w] for w in bag)
             witness.update(w for w in bag if mark[w] >= max(0.9 * best, least))
-    clean = sorted(seen[False])
+    return witness, sorted(seen[False])
+
+
+def fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
+    """Train on labelled texts; without both labels every text scores the share of toxic ones."""
+    toxic = np.asarray(toxic, dtype=bool)
+    flat = np.zeros(32 ** 3, dtype=np.float32)
+    if not len(toxic) or toxic.all() or not toxic.any():
+        share = float(toxic.mean()) if len(toxic) else 0.0
+        return ToxicityModel(flat, 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
+    learn = np.arange(len(toxic)) % 3 < 2  # the others calibrate
+    learn[[toxic.argmax(), toxic.argmin()]] = True
+    witness, clean = telling_words(texts, toxic, learn)
     rng = np.random.default_rng(seed)
     marks = [w for w, _ in witness.most_common(LANDMARKS // 2)]
     landmarks = marks + [clean[i] for i in rng.permutation(len(clean))[:LANDMARKS - len(marks)]]
@@ -175,7 +180,9 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
         bad = sorted({*bad, *(clean[i] for i in worst)})
     model = ToxicityModel(weights, float(offset), 1.0, 0.0)
     held = ~learn if (toxic & ~learn).sum() > 9 else np.ones(len(toxic), dtype=bool)
-    values = worst_words(model, pa.array([t for t, h in zip(texts, held.tolist(), strict=True) if h], pa.large_string()))
+    column = pa.array([t for t, h in zip(texts, held.tolist(), strict=True) if h], pa.large_string())
+    # some at a time, as the driver may have little memory
+    values = np.concatenate([worst_words(model, column.slice(i, 100)) for i in range(0, len(column), 100)])
     slope, shift = calibrated(values, toxic[held])
     return model._replace(slope=slope, shift=shift)
 
