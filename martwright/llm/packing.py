@@ -22,7 +22,7 @@ from martwright.llm.tables import staged
 
 #: Parts into which the documents of one length are dealt to be ranked.
 RANK_PARTS = 64
-ROWS = 500
+ROWS = 150
 
 
 class Slots(NamedTuple):
