@@ -278,9 +278,23 @@ def scores(model: ToxicityModel, column: pa.Array) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on at most ``FIT_ROWS`` labelled documents of at most ``FIT_LETTERS`` characters."""
+    """Fit on at most ``FIT_ROWS`` labelled documents of at most ``FIT_LETTERS`` characters.
+
+    The machine is trained in a task, which has more memory to spare than the driver.
+    """
     rows = labelled_sample(docs, labels, "toxic", FIT_ROWS, FIT_LETTERS)
-    return fit([r[0] for r in rows], np.array([r[1] for r in rows], dtype=bool))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches)
+        model = fit(sample.column(0).to_pylist(), sample.column(1).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), *(pa.array([float(x)]) for x in model[1:])],
+                                         list(ToxicityModel._fields))
+
+    if not rows:
+        return fit([], np.zeros(0, dtype=bool))
+    found = docs.sparkSession.createDataFrame(rows, "text string, toxic int").coalesce(1) \
+        .mapInArrow(train, "weights binary, offset double, slope double, shift double").first()
+    return ToxicityModel(np.frombuffer(found["weights"], dtype=np.float32), *found[1:])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
