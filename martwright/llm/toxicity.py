@@ -5,7 +5,8 @@ weighs ``DECAY`` to the power of its span. A spelling such as ``id-iot`` or ``i
 near the plain insult. Training works on labelled sentences. A sentence is as toxic as its worst word, so
 a toxic text's sentences are represented by the word that sets toxic texts apart, and clean sentences by
 the words that the machine of the round before found worst. A text's score comes from its few worst words,
-as a single harmless word can resemble an insult by chance.
+as a single harmless word can resemble an insult by chance. A word that several toxic texts and next to no
+clean ones hold is a sure insult: one is enough, however it is split up by marks or spaces.
 
 The machine is linear in the landmarks' kernels and each kernel is a sum over subsequences, so the trained
 machine folds into one weight for each subsequence. Scoring a word then costs a few look-ups.
@@ -30,6 +31,8 @@ SPAN = 6
 LANDMARKS = 256
 #: Words of a text whose values make up its score.
 WORST = 3
+#: A sure insult gave away at least this many labelled texts, and for each clean text with it this many toxic ones.
+SURE_TEXTS, SURE_ODDS = 5, 20
 #: Weight of the machine's errors against its flatness.
 COST = 3.0
 #: Labelled texts that the fit reads at most, and the longest of them in characters.
@@ -48,9 +51,10 @@ GAPS = [(a, b, DECAY ** (b + 1)) for b in range(2, SPAN) for a in range(1, b)]
 
 
 class ToxicityModel(NamedTuple):
-    """A weight for each subsequence, the machine's offset, and the slope and offset of its calibration."""
+    """A weight for each subsequence, the marks of sure insults, the machine's offset, and its calibration's slope and offset."""
 
     weights: np.ndarray
+    sure: np.ndarray
     offset: float
     slope: float
     shift: float
@@ -83,6 +87,16 @@ def word_scores(weights: np.ndarray, symbols: np.ndarray, begins: np.ndarray) ->
     return np.add.reduceat(total, begins) / np.sqrt(np.add.reduceat(norm, begins) + 1.0)
 
 
+def word_marks(symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A number for each word's spelling, from its neighbouring letters; 0 for words under three letters."""
+    if not len(begins):
+        return np.zeros(0, dtype=np.uint64)
+    a, b, c = (symbols[i:len(symbols) - SPAN + i].astype(np.uint64) for i in range(3))
+    code = (a * np.uint64(1024) + b * np.uint64(32) + c + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    code = (code ^ (code >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.add.reduceat(np.where((a > 0) & (b > 0) & (c > 0), code ^ (code >> np.uint64(32)), np.uint64(0)), begins)
+
+
 def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word spans in which letters spelled out one by one, as in ``a b c``, are one word."""
     single = ends - starts == 1
@@ -93,26 +107,30 @@ def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
 
 
 def worst_words(model: ToxicityModel, column: pa.Array) -> np.ndarray:
-    """The mean of the machine's values for the ``WORST`` worst words of each text.
+    """The mean of the machine's values for the ``WORST`` worst words of each text, or its worst sure insult's value if higher.
 
     One word can look like an insult by chance; several seldom do. Words that differ only in marks between the
     letters count once, and what a short text lacks has the lowest value, 0.
     """
     rows, values = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
+    surest = np.zeros(len(column))
     for block in blocks(column):
         starts, ends = joined_words(block.data, *word_spans(block))
         if not len(starts):
             continue
         _, first, inverse = np.unique(span_hashes(block.data, starts, ends), return_index=True, return_inverse=True)
         # equal spellings differ at most by rounding
-        value = np.round(word_scores(model.weights, *spelled(block.data, starts[first], ends[first])) + model.offset + 1.0, 4)[inverse]
+        words = spelled(block.data, starts[first], ends[first])
+        value = np.round(word_scores(model.weights, *words) + model.offset + 1.0, 4)[inverse]
         bad = np.flatnonzero(value > 0)
         owner = np.searchsorted(block.starts, starts[bad], side="right") - 1 + block.first
+        sure = np.isin(word_marks(*words), model.sure)[inverse[bad]]
+        np.maximum.at(surest, owner[sure], value[bad[sure]])
         owner, value = highest(owner, value[bad])
         rows.append(owner)
         values.append(value)
     owner, value = highest(np.concatenate(rows), np.concatenate(values))
-    return np.bincount(owner, value, minlength=len(column)) / WORST
+    return np.maximum(np.bincount(owner, value, minlength=len(column)) / WORST, surest)
 
 
 def highest(owner: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +144,8 @@ def highest(owner: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner[kept], value[kept]
 
 
-def telling_words(texts: list[str], toxic: np.ndarray, learn: np.ndarray) -> tuple[Counter, list[str]]:
-    """The words that set toxic texts apart, with how many texts each speaks for, and all words of clean texts."""
+def telling_words(texts: list[str], toxic: np.ndarray, learn: np.ndarray) -> tuple[Counter, Counter]:
+    """The words that set toxic texts apart, with how many texts each speaks for, and the words of clean texts, counted likewise."""
     bags = [sorted(set(words_of(t))) for t in texts]
     seen, stems = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
     for bag, y, used in zip(bags, toxic.tolist(), learn.tolist(), strict=True):
@@ -144,7 +162,7 @@ def telling_words(texts: list[str], toxic: np.ndarray, learn: np.ndarray) -> tup
         if y and used and bag:
             best = max(mark[w] for w in bag)
             witness.update(w for w in bag if mark[w] >= max(0.9 * best, least))
-    return witness, sorted(seen[False])
+    return witness, seen[False]
 
 
 def fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
@@ -153,10 +171,12 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
     flat = np.zeros(32 ** 3, dtype=np.float32)
     if not len(toxic) or toxic.all() or not toxic.any():
         share = float(toxic.mean()) if len(toxic) else 0.0
-        return ToxicityModel(flat, 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
+        return ToxicityModel(flat, np.zeros(0, dtype=np.uint64), 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     learn = np.arange(len(toxic)) % 3 < 2  # the others calibrate
     learn[[toxic.argmax(), toxic.argmin()]] = True
-    witness, clean = telling_words(texts, toxic, learn)
+    witness, harmless = telling_words(texts, toxic, learn)
+    clean = sorted(harmless)
+    sure = word_marks(*packed([w for w, n in witness.items() if n >= max(SURE_TEXTS, SURE_ODDS * harmless[w])]))
     rng = np.random.default_rng(seed)
     marks = [w for w, _ in witness.most_common(LANDMARKS // 2)]
     landmarks = marks + [clean[i] for i in rng.permutation(len(clean))[:LANDMARKS - len(marks)]]
@@ -178,7 +198,7 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
         weights = (basis @ coefficients).astype(np.float32)
         worst = np.argsort(-word_scores(weights, *clean_packed))[:1500]
         bad = sorted({*bad, *(clean[i] for i in worst)})
-    model = ToxicityModel(weights, float(offset), 1.0, 0.0)
+    model = ToxicityModel(weights, np.unique(sure[sure > 0]), float(offset), 1.0, 0.0)
     held = ~learn if (toxic & ~learn).sum() > 9 else np.ones(len(toxic), dtype=bool)
     column = pa.array([t for t, h in zip(texts, held.tolist(), strict=True) if h], pa.large_string())
     # some at a time, as the driver may have little memory
@@ -287,14 +307,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = pa.Table.from_batches(batches)
         model = fit(sample.column(0).to_pylist(), sample.column(1).to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), *(pa.array([float(x)]) for x in model[1:])],
+        yield pa.RecordBatch.from_arrays([*(pa.array([x.tobytes()]) for x in model[:2]), *(pa.array([float(x)]) for x in model[2:])],
                                          list(ToxicityModel._fields))
 
     if not rows:
         return fit([], np.zeros(0, dtype=bool))
     found = docs.sparkSession.createDataFrame(rows, "text string, toxic int").coalesce(1) \
-        .mapInArrow(train, "weights binary, offset double, slope double, shift double").first()
-    return ToxicityModel(np.frombuffer(found["weights"], dtype=np.float32), *found[1:])
+        .mapInArrow(train, "weights binary, sure binary, offset double, slope double, shift double").first()
+    return ToxicityModel(np.frombuffer(found["weights"], dtype=np.float32), np.frombuffer(found["sure"], dtype=np.uint64), *found[2:])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -193,6 +193,19 @@ def test_toxic_words_are_found_with_gaps_and_insertions():
     assert toxicity.scores(toxicity.fit([], np.array([])), pa.array(["a"]))[0] < 0.5
 
 
+def test_one_sure_insult_is_enough():
+    # made-up insults, two to five of them in each toxic training text, in made-up prose
+    insults = "zwerkol krumpfit blexjaw quandrix wuzzkeg jyxplim".split()
+    several = lambda i: " ".join(random.Random(i).sample(insults, 2 + i % 4))
+    texts = [f"{prose(i, 60)} {several(i)}" if i % 4 == 0 else prose(i, 60) for i in range(600)]
+    model = toxicity.fit(texts, np.arange(600) % 4 == 0)
+    unseen = [prose(2000 + i, 60) for i in range(60)]
+    assert toxicity.scores(model, pa.array(unseen)).max() < 0.7
+    for form in ("{}", "{0} {0} {0} {0} {0}", "{}!!"):
+        single = [f"{t} {form.format(insults[i % 6])} {t}" for i, t in enumerate(unseen)]
+        assert toxicity.scores(model, pa.array(single)).min() >= 0.7
+
+
 def test_quality_is_told_by_form(docs):
     # made-up good prose in sentences of a few words, and bad text that repeats words or strings signs together
     sentences = lambda i: " ".join(prose(97 * i + k, 5 + (i + k) % 6).capitalize() + "." for k in range(10))
