@@ -30,12 +30,6 @@ def change_order(df: DataFrame, modified="modified_at", created="created_at",
     return first + rest
 
 
-def latest(col: str | Column, order: list[Column]) -> Column:
-    """Value of ``col`` on the latest change (NULL values included)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.max_by(c, F.struct(*order))
-
-
 def latest_non_null(col: str | Column, order: list[Column]) -> Column:
     """Value of ``col`` on the latest change where it is not NULL."""
     c = F.col(col) if isinstance(col, str) else col

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.business_time import (
     business_days_between, business_hours_between, elapsed, roll_to_business_start,
 )
 from martwright.operators.changelog import (
-    change_at, change_order, event_progress, first_time_with, latest, latest_non_null, status_stays,
+    change_at, change_order, event_progress, first_time_with, latest_non_null, status_stays,
 )
 
 KEY = "application_id"
@@ -89,22 +89,42 @@ def resolve_country(fact: DataFrame, countries: DataFrame, col: str = "country")
     return joined.drop(keyed["__by_name"]).drop(lk["__by_name"]).drop("__text")
 
 
-def application_rollup(log: DataFrame, rules: OnboardingRules = DEFAULT_RULES) -> DataFrame:
-    """One row per application: creation, current status, latest attributes and milestones."""
-    order = change_order(log, key=KEY)
-    aggs = [
+#: Times of an application of which the first counts, and attributes of which the latest known value counts.
+FIRST_TIMES = ["created", "first_review_at", "completed_at"]
+LAST_KNOWN = ["merchant_account_id", "opportunity_id", "final_reviewer_id", "country", "line_of_business"]
+
+
+def application_summary(log: DataFrame, rules: OnboardingRules = DEFAULT_RULES) -> DataFrame:
+    """What the mart needs of each application's changes, in a form that merges with that of further changes.
+
+    Times are minima or maxima; the current status and the latest known attributes keep their change's place in
+    the order of changes (``at``) beside their ``value``.
+    """
+    place = F.struct(*[c.alias(f"by_{i}") for i, c in enumerate(change_order(log, key=KEY))]).alias("at")
+
+    def placed(col: str) -> Column:
+        return F.struct(place, F.col(col).alias("value"))
+
+    return log.groupBy(KEY).agg(
         F.min("created_at").alias("created"),
-        latest("status", order).alias("current_status"),
-        F.max(change_at()).alias("last_event_at"),
-        latest_non_null("merchant_account_id", order).alias("merchant_account_id"),
-        latest_non_null("opportunity_id", order).alias("opportunity_id"),
-        latest_non_null("final_reviewer_id", order).alias("final_reviewer_id"),
-        latest_non_null("country", order).alias("country"),
-        latest_non_null("line_of_business", order).alias("line_of_business"),
         first_time_with("modified_at", rules.review_status).alias("first_review_at"),
         first_time_with("modified_at", rules.complete_status).alias("completed_at"),
-    ]
-    return log.groupBy(KEY).agg(*aggs)
+        F.max(change_at()).alias("last_event_at"),
+        F.max(placed("status")).alias("current_status"),
+        *[F.max(F.when(F.col(c).isNotNull(), placed(c))).alias(c) for c in LAST_KNOWN])
+
+
+def merge_summaries(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The summary of all changes behind two summaries; changes that both cover count once."""
+    latest_columns = ["last_event_at", "current_status", *LAST_KNOWN]
+    return one.unionByName(other).groupBy(KEY).agg(
+        *[F.min(c).alias(c) for c in FIRST_TIMES], *[F.max(c).alias(c) for c in latest_columns])
+
+
+def rollup_of(summary: DataFrame) -> DataFrame:
+    """One row per application: creation, current status, latest attributes and milestones."""
+    values = [F.col(f"{c}.value").alias(c) for c in ["current_status", *LAST_KNOWN]]
+    return summary.select(KEY, *FIRST_TIMES, "last_event_at", *values)
 
 
 def _second_change(log: DataFrame) -> DataFrame:
@@ -115,12 +135,16 @@ def _second_change(log: DataFrame) -> DataFrame:
 
 def milestones(log: DataFrame, merchants: DataFrame | None, rules: OnboardingRules) -> DataFrame:
     """Roll-up plus the ``review_at`` and ``complete_at`` milestones chosen by the rules."""
-    roll = application_rollup(log, rules)
+    roll = rollup_of(application_summary(log, rules))
     if rules.review == "second_event":
-        roll = roll.join(_second_change(log), KEY, "left").withColumn("review_at", F.col("second_change_at")) \
-            .drop("second_change_at")
-    else:
-        roll = roll.withColumn("review_at", F.col("first_review_at"))
+        roll = roll.drop("first_review_at").join(
+            _second_change(log).withColumnRenamed("second_change_at", "first_review_at"), KEY, "left")
+    return with_milestones(roll, merchants, rules)
+
+
+def with_milestones(roll: DataFrame, merchants: DataFrame | None, rules: OnboardingRules) -> DataFrame:
+    """A roll-up, whose ``first_review_at`` follows the rules, with ``review_at`` and ``complete_at``."""
+    roll = roll.withColumn("review_at", F.col("first_review_at"))
     if rules.complete == "merchant_created":
         if merchants is None:
             raise ValueError("complete='merchant_created' needs the merchant dimension")
@@ -135,7 +159,12 @@ def onboarding_mart(log: DataFrame, opportunities: DataFrame, merchants: DataFra
                     countries: DataFrame, users: DataFrame,
                     rules: OnboardingRules = DEFAULT_RULES) -> DataFrame:
     """The per-application onboarding table (``MART_COLUMNS``)."""
-    m = milestones(log, merchants, rules)
+    return mart_rows(milestones(log, merchants, rules), opportunities, merchants, countries, users, rules)
+
+
+def mart_rows(m: DataFrame, opportunities: DataFrame, merchants: DataFrame, countries: DataFrame, users: DataFrame,
+              rules: OnboardingRules = DEFAULT_RULES) -> DataFrame:
+    """The onboarding table's rows for applications with their milestones."""
     m = resolve_country(m, countries, "country")
     m = enrich(m, merchants, "merchant_account_id", {"merchant_name": "merchant_name"})
     m = enrich(m, opportunities, "opportunity_id",

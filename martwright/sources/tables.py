@@ -162,6 +162,22 @@ class TableSet:
         now = self.state()
         return self._rows(name, now["folders"], now["schemas"])
 
+    def read_keys(self, name: str, key: str, keys: DataFrame) -> DataFrame | None:
+        """The published rows whose ``key`` is among ``keys`` (one column), from the parts that can hold them."""
+        now = self.state()
+        if name not in now["schemas"]:
+            return None
+        kind = StructType.fromJson(json.loads(now["schemas"][name]))[key].dataType
+        keys = keys.select(F.col(keys.columns[0]).cast(kind).alias("__key"))
+        rows = self._rows(name, now["folders"], now["schemas"], self._parts_of(keys))
+        return rows.join(keys, F.col(key) == F.col("__key"), "left_semi")
+
+    def _part(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.PARTS)).cast("int")
+
+    def _parts_of(self, keys: DataFrame) -> set[int]:
+        return {r[0] for r in keys.select(self._part("__key")).distinct().collect()}
+
     def _rows(self, name: str, folders: dict[str, str | None], schemas: dict[str, str],
               parts: set[int] | None = None) -> DataFrame | None:
         if name not in schemas:
@@ -176,18 +192,15 @@ class TableSet:
 
         ``keys`` has one column and holds the keys of all ``rows``. Null keys are not supported.
         """
-        def part(column: str) -> Column:
-            return F.pmod(F.xxhash64(column), F.lit(self.PARTS)).cast("int")
-
         now = self.state()
         folders, schemas = {**now["folders"], **self.pending}, {**now["schemas"], **self.schemas}
         # equal numbers of different types would hash to different parts
         keys = keys.select(F.col(keys.columns[0]).cast(rows.schema[key].dataType).alias("__key"))
-        touched = {r[0] for r in keys.select(part("__key")).distinct().collect()}
+        touched = self._parts_of(keys)
         old = self._rows(name, folders, schemas, touched)
         merged = rows if old is None else old.join(keys, F.col(key) == F.col("__key"), "left_anti").unionByName(rows)
         folder = f"{name}/{uuid.uuid4().hex}"
-        placed = merged.withColumn("__part", part(key)).hint("rebalance", F.col("__part"))
+        placed = merged.withColumn("__part", self._part(key)).hint("rebalance", F.col("__part"))
         stored = materialize_table(placed, f"{self.root}/{folder}", ["__part"])
         filled = {r[0] for r in stored.select("__part").distinct().collect()}
         new = {f"{name}/{p}": f"{folder}/__part={p}" if p in filled else None for p in touched}
