@@ -40,12 +40,12 @@ class WebModel:
     def __init__(self, spark: SparkSession, events: DataFrame, context: DataFrame,
                  rules: web.WebRules = web.DEFAULT_WEB_RULES,
                  channel_mapping: dict[str, str] | None = None, stage_dir: str | None = None,
-                 stage_kept: bool = False, columns: list[str] | None = None):
+                 stage_kept: bool = False, columns: list[str] | None = None, stage_linked: bool = False):
         use_utc(spark)
         self.spark, self.events, self.context, self.rules = spark, events, context, rules
         self.mapping = DEFAULT_CHANNEL_MAPPING if channel_mapping is None else channel_mapping
         self._stage_dir = stage_dir
-        self.stage_kept = stage_kept
+        self.stage_kept, self.stage_linked = stage_kept, stage_linked
         self.columns = columns
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
@@ -83,10 +83,18 @@ class WebModel:
     def non_bot(self) -> DataFrame:
         return web.filter_bots(self.kept_timed, self.rules)
 
+    @cached_property
+    def linked(self) -> DataFrame:
+        """Kept events with their page view and bot flag, written once for both clean events and identity."""
+        return self.stage("linked_events", web.linked_events(self.kept, self.context, self.rules)
+                          .drop("useragent", "user_ipaddress"))
+
     @cached_property
     def clean(self) -> DataFrame:
         cols = ["event_id", "event_name", "event_time", "page_view_id", *web.LANDING_COLUMNS,
                 "pp_yoffset_max", "br_viewheight", "doc_height", "tr_total"]
+        if self.stage_linked:
+            return web.with_event_time(self.linked.filter("page_view_id is not null and not is_bot")).select(*cols)
         return self.stage("clean_events", web.clean_events(self.kept, self.context, self.rules).select(*cols))
 
     @cached_property
@@ -111,7 +119,7 @@ class WebModel:
 
     @cached_property
     def identity(self) -> DataFrame:
-        return self.stage("identity_map", ident.identity_map(self.kept))
+        return self.stage("identity_map", ident.identity_map(self.linked if self.stage_linked else self.kept))
 
     @cached_property
     def channel_sessions(self) -> DataFrame:
@@ -167,9 +175,9 @@ def write_by_day(channels: DataFrame, path: str) -> DataFrame:
     return materialize_table(channels.hint("rebalance", F.col("local_date")), path, partition_by=["local_date"])
 
 
-def _model(spark: SparkSession, base: str, stage_kept: bool = False) -> WebModel:
+def _model(spark: SparkSession, base: str, stage_linked: bool = False) -> WebModel:
     """The model with the columns that page views and all that follows from them need."""
-    return WebModel.from_sources(spark, base, stage_kept=stage_kept, columns=web.MODEL_COLUMNS)
+    return WebModel.from_sources(spark, base, stage_linked=stage_linked, columns=web.MODEL_COLUMNS)
 
 
 def _whole_events(spark: SparkSession, base: str, stage_kept: bool = False) -> WebModel:
@@ -274,7 +282,7 @@ def session_index_check(spark: SparkSession, base: str) -> DataFrame:
 
 def channels_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily channels, written laid out by local date and returned as written."""
-    m = _model(spark, base, stage_kept=True)
+    m = _model(spark, base, stage_linked=True)
     run = new_run_dir(spark, "channels_daily")
     return write_by_day(m.channels_daily, f"{run}/channels_daily").select(*web.CHANNEL_DIMENSIONS,
                                                                           *web.CHANNEL_MEASURES)
@@ -297,7 +305,7 @@ def session_channels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def campaigns_daily(spark: SparkSession, base: str) -> DataFrame:
-    return web.campaigns_daily(_model(spark, base, stage_kept=True).channel_sessions)
+    return web.campaigns_daily(_model(spark, base, stage_linked=True).channel_sessions)
 
 
 def content_performance(spark: SparkSession, base: str) -> DataFrame:
@@ -329,7 +337,7 @@ def page_flows(spark: SparkSession, base: str) -> DataFrame:
 
 def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
     """How many visitors first seen in a week come back in each later week."""
-    m = _model(spark, base, stage_kept=True)
+    m = _model(spark, base, stage_linked=True)
     return web.visitor_retention(m.sessions, m.identity)
 
 
@@ -411,7 +419,7 @@ def stitched_user_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stitched_page_views(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base, stage_kept=True)
+    m = _model(spark, base, stage_linked=True)
     s = ident.stitch_users(m.page_views.drop("user_id") if "user_id" in m.page_views.columns else m.page_views,
                            m.identity)
     return s.select("page_view_id", "domain_userid", "page_view_start",
@@ -477,7 +485,7 @@ def custom_sessions(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- attribution
 
 def _single(spark: SparkSession, base: str, model: str) -> DataFrame:
-    m = _model(spark, base, stage_kept=True)
+    m = _model(spark, base, stage_linked=True)
     out = attr.single_touch(m.assigned, m.conversions_staged, model)
     return out.select("conversion_id", F.col("user").alias("attributed_user_id"), "converted_at",
                       F.col("touch_id").alias("domain_sessionid"), "channel", "credit")
@@ -492,7 +500,7 @@ def last_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _multi(spark: SparkSession, base: str, model: str) -> DataFrame:
-    m = _model(spark, base, stage_kept=True)
+    m = _model(spark, base, stage_linked=True)
     out = attr.multi_touch(m.assigned, m.conversions_staged, model, HALF_LIFE_DAYS)
     return out.select("conversion_id", F.col("touch_id").alias("domain_sessionid"), "channel", "credit")
 
@@ -506,7 +514,7 @@ def time_decay_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def markov_channel_attribution(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base, stage_kept=True)
+    m = _model(spark, base, stage_linked=True)
     return attr.markov_removal_effects(spark, m.assigned, m.conversions_staged, m.touches)
 
 
@@ -515,7 +523,7 @@ GOALS = ("transaction", "submit_form", "social_interaction")
 
 def goal_attribution(spark: SparkSession, base: str, goals: tuple[str, ...] = GOALS) -> DataFrame:
     """Credit of each channel for each goal (an event name), with all models side by side."""
-    m = _model(spark, base, stage_kept=True)
+    m = _model(spark, base, stage_linked=True)
     touches = m.stage("touches", m.touches)
     out = None
     for i, goal in enumerate(goals):
@@ -528,7 +536,7 @@ def goal_attribution(spark: SparkSession, base: str, goals: tuple[str, ...] = GO
 
 def conversion_paths(spark: SparkSession, base: str) -> DataFrame:
     """The channel sequences that lead to conversions."""
-    m = _model(spark, base, stage_kept=True)
+    m = _model(spark, base, stage_linked=True)
     return attr.conversion_paths(m.assigned, m.conversions_staged)
 
 
