@@ -556,7 +556,10 @@ WEB_TABLES = ["page_views", "sessions", "web_users", "channels_daily"]
 
 def write_web_model(m: WebModel, run: str) -> dict[str, DataFrame]:
     """Write quarantines and the four web tables; return the tables as written."""
-    materialize_table(web.quarantined_events(m.events, m.dedup), f"{run}/quarantined_events")
+    # the few ids of conflicts are stored first, so their size is known when whole events are joined to them
+    resolved = web.deduplicate_events(m.events, ["event_id"]).filter("not kept").select("event_id", "kept")
+    conflicts = m.stage("conflicts", resolved)
+    materialize_table(web.quarantined_events(m.events, conflicts), f"{run}/quarantined_events")
     materialize_table(web.flag_bots(m.kept, m.rules).filter("is_bot").drop("is_bot"), f"{run}/bot_quarantine")
     out = {
         "page_views": materialize_table(m.page_views, f"{run}/page_views"),
