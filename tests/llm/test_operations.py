@@ -280,3 +280,20 @@ def test_windows_score_each_subword_alike_wherever_a_batch_begins():
     together = attention.log_chances(model, *attention.streams(model.place, ids, bounds))
     first = attention.log_chances(model, *attention.streams(model.place, ids[:bounds[1]], bounds[:2]))
     assert np.allclose(together[:len(first)], first, atol=1e-4)
+
+
+def test_attention_learns_from_all_texts_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(attention, "STEPS", 4)
+    encoder = word_encoder(WORDS)
+    ids, bounds = encoder.encode(pa.array([prose(i, 100) for i in range(600)]))
+    place = attention.places(np.bincount(ids, minlength=encoder.size))
+    before = attention.untrained(encoder.size, place, attention.pair_counts(place, ids, bounds))
+    stored = spark.createDataFrame([(ids[a:b].astype("<u4").tobytes(),) for a, b in zip(bounds[:-1], bounds[1:])], "ids binary")
+    positions = len(ids) + len(bounds) - 1
+    assert positions // attention.BATCH >= 2 * attention.STEPS  # several rounds and tasks
+    after = attention.learn_from_all(before, stored.repartition(3), positions)
+    mean = lambda model: attention.log_chances(model, *attention.streams(place, ids, bounds)).mean()
+    assert mean(after) > mean(before)
+    # subwords that occur in any text have learnt something
+    seen = np.unique(place[ids])
+    assert (after.value[seen] != before.value[seen]).any(axis=1).all()
