@@ -48,6 +48,10 @@ LANDING_COLUMNS = [
 MODEL_COLUMNS = ["event_id", "event_name", "collector_tstamp", "derived_tstamp", "user_id", "user_ipaddress",
                  "useragent", *LANDING_COLUMNS, "pp_yoffset_max", "br_viewheight", "doc_height", "tr_total"]
 
+# What every page view needs of its events; jobs add the first-event attributes that their results show.
+PAGE_VIEW_EVENT_COLUMNS = ["event_id", "event_name", "collector_tstamp", "derived_tstamp", "is_bot",
+                           "pp_yoffset_max", "br_viewheight", "doc_height"]
+
 
 def row_digest(cols: list[str]) -> Column:
     """SHA-256 of a whole row, equal only for rows equal in every column, NULL being equal to NULL.
@@ -80,10 +84,12 @@ def deduplicate_events(events: DataFrame, columns: list[str] | None = None) -> D
     rows = events if "row_digest" in events.columns else with_row_digest(events)
     carried = F.struct(*[F.col(c) for c in columns or events.columns if c != "row_digest"])
     neg = -F.unix_micros(ts.cast("timestamp"))
+    # only copies of one event are compared, for which half of the digest's 256 bits are plenty
+    digest = F.substring("row_digest", 1, 16).alias("f")
     agg = rows.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct(ts.alias("t"), F.col("row_digest").alias("f"), carried.alias("r"))).alias("lo"),
-        F.max(F.struct(neg.alias("t"), F.col("row_digest").alias("f"))).alias("hi"))
+        F.min(F.struct(ts.alias("t"), digest, carried.alias("r"))).alias("lo"),
+        F.max(F.struct(neg.alias("t"), digest)).alias("hi"))
     return agg.select("event_id", "copies", F.col("lo.t").alias("first_collector_tstamp"),
                       (F.col("lo.f") == F.col("hi.f")).alias("kept"), F.col("lo.r").alias("row"))
 
@@ -118,7 +124,8 @@ def attach_page_context(events: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def flag_bots(events: DataFrame, rules: WebRules = DEFAULT_WEB_RULES, col: str = "is_bot") -> DataFrame:
-    return events.withColumn(col, is_bot("useragent", rules.bot_tokens and list(rules.bot_tokens)))
+    """Events with their bot flag; one that they carry is kept, so they need no user agent any more."""
+    return events if col in events.columns else events.withColumn(col, is_bot("useragent", rules.bot_tokens and list(rules.bot_tokens)))
 
 
 def filter_bots(events: DataFrame, rules: WebRules = DEFAULT_WEB_RULES, keep_flagged: bool = False) -> DataFrame:
@@ -161,20 +168,21 @@ def _scroll_pct() -> Column:
 
 
 def page_view_details(clean: DataFrame, rules: WebRules = DEFAULT_WEB_RULES) -> DataFrame:
-    """One row per page view with measures and the first event's attributes (``first.*``).
+    """One row per page view with measures and the first event's attributes, those of ``LANDING_COLUMNS`` that events carry.
 
     Heartbeats are gathered as a set, which holds at most one number for each interval of the page view's duration; a
     distinct count would shuffle the attributes twice, once for every heartbeat.
     """
     t = F.col("event_time")
-    first = F.min_by(F.struct(*[F.col(c) for c in LANDING_COLUMNS]), F.struct(t, F.col("event_id")))
+    carried = [F.col(c) for c in LANDING_COLUMNS if c in clean.columns]
+    first = [F.min_by(F.struct(*carried), F.struct(t, F.col("event_id"))).alias("first")] if carried else []
     bucket = F.when(F.col("event_name") == "page_ping", F.floor(second_index(t) / rules.heartbeat_s))
     pv = clean.groupBy("page_view_id").agg(
-        first.alias("first"),
+        *first,
         F.min(t).alias("page_view_start"), F.max(t).alias("page_view_end"),
         (F.size(F.collect_set(bucket)) * rules.heartbeat_s).cast("bigint").alias("time_engaged_in_s"),
         F.max(_scroll_pct()).alias("max_scroll_pct"))
-    pv = pv.select("page_view_id", "first.*", "page_view_start", "page_view_end", "time_engaged_in_s",
+    pv = pv.select("page_view_id", *(["first.*"] if carried else []), "page_view_start", "page_view_end", "time_engaged_in_s",
                    "max_scroll_pct")
     return pv.withColumn("bounced", F.col("time_engaged_in_s") == 0) \
         .withColumn("engaged", F.col("time_engaged_in_s") >= rules.engaged_s)
@@ -219,8 +227,8 @@ SESSION_COLUMNS = [
 
 
 def session_details(pv_details: DataFrame, engagement: Column | None = None) -> DataFrame:
-    """One row per session from page-view details, with all landing attributes."""
-    landing_cols = [c for c in LANDING_COLUMNS if c != "domain_sessionid"]
+    """One row per session from page-view details, with the landing attributes that page views carry."""
+    landing_cols = [c for c in LANDING_COLUMNS if c != "domain_sessionid" and c in pv_details.columns]
     landing = F.min_by(F.struct(*[F.col(c) for c in landing_cols]),
                        F.struct(F.col("page_view_start"), F.col("page_view_id")))
     s = pv_details.filter(F.col("domain_sessionid").isNotNull()).groupBy("domain_sessionid").agg(
@@ -233,12 +241,13 @@ def session_details(pv_details: DataFrame, engagement: Column | None = None) ->
     s = s.select("domain_sessionid", "l.*", "session_start", "session_end", "page_views", "time_engaged_in_s",
                  "engaged_page_views", "bounced_page_views")
     cond = default_engagement() if engagement is None else engagement
-    return (s.withColumn("user_engaged", flag_condition(cond))
-            .withColumn("user_bounced", (F.col("page_views") == 1) & (F.col("bounced_page_views") == 1))
-            .withColumn("landing_page_url", F.col("page_url"))
-            .withColumn("referer_medium", referer_medium("refr_medium"))
-            .withColumn("referer_url_host", F.col("refr_urlhost"))
-            .withColumn("marketing_campaign", F.col("mkt_campaign")))
+    shown = {"page_url": F.col("page_url").alias("landing_page_url"),
+             "refr_medium": referer_medium("refr_medium").alias("referer_medium"),
+             "refr_urlhost": F.col("refr_urlhost").alias("referer_url_host"),
+             "mkt_campaign": F.col("mkt_campaign").alias("marketing_campaign")}
+    return s.select("*", flag_condition(cond).alias("user_engaged"),
+                    ((F.col("page_views") == 1) & (F.col("bounced_page_views") == 1)).alias("user_bounced"),
+                    *[column for source, column in shown.items() if source in landing_cols])
 
 
 def sessions(pv_details: DataFrame, engagement: Column | None = None) -> DataFrame:
@@ -265,6 +274,11 @@ CHANNEL_DIMENSIONS = [
     "referer_term", "marketing_medium", "marketing_source", "marketing_term", "marketing_content",
     "marketing_campaign", "marketing_click_id", "marketing_network",
 ]
+# The session attribute that each dimension but the date shows.
+CHANNEL_SOURCES = dict(zip(CHANNEL_DIMENSIONS[1:], [
+    "page_referrer", "refr_urlscheme", "refr_urlhost", "refr_urlport", "refr_urlpath", "refr_urlquery",
+    "refr_urlfragment", "referer_medium", "refr_source", "refr_term", "mkt_medium", "mkt_source", "mkt_term",
+    "mkt_content", "mkt_campaign", "mkt_clickid", "mkt_network"], strict=True))
 CHANNEL_MEASURES = ["users", "attributed_users", "users_engaged", "users_bounced", "time_engaged_in_s",
                     "engaged_page_views", "bounced_page_views"]
 
@@ -275,20 +289,12 @@ def local_date(ts: str, tz: str) -> Column:
 
 
 def channel_sessions(sess_details: DataFrame, identity: DataFrame) -> DataFrame:
-    """Sessions with the 18 channel dimensions and the device's attributed user."""
+    """Sessions with the device's attributed user and the channel dimensions whose attributes they carry."""
     ids = identity.select(F.col("domain_userid").alias("__d"), F.col("user_id").alias("__u"))
     s = sess_details.join(ids, sess_details["domain_userid"] == ids["__d"], "left")
     return s.select(
         local_date("session_start", "os_timezone").alias("local_date"),
-        F.col("page_referrer").alias("referer_url"),
-        F.col("refr_urlscheme").alias("referer_url_scheme"), F.col("refr_urlhost").alias("referer_url_host"),
-        F.col("refr_urlport").alias("referer_url_port"), F.col("refr_urlpath").alias("referer_url_path"),
-        F.col("refr_urlquery").alias("referer_url_query"), F.col("refr_urlfragment").alias("referer_url_fragment"),
-        "referer_medium", F.col("refr_source").alias("referer_source"), F.col("refr_term").alias("referer_term"),
-        F.col("mkt_medium").alias("marketing_medium"), F.col("mkt_source").alias("marketing_source"),
-        F.col("mkt_term").alias("marketing_term"), F.col("mkt_content").alias("marketing_content"),
-        F.col("mkt_campaign").alias("marketing_campaign"), F.col("mkt_clickid").alias("marketing_click_id"),
-        F.col("mkt_network").alias("marketing_network"),
+        *[F.col(source).alias(name) for name, source in CHANNEL_SOURCES.items() if source in s.columns],
         "domain_sessionid", "domain_userid",
         F.when(F.col("domain_userid").isNotNull(), F.coalesce(F.col("__u"), F.col("domain_userid")))
         .alias("attributed_user_id"),

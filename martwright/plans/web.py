@@ -58,8 +58,8 @@ class WebModel:
         if self._stage_dir is None:
             self._stage_dir = new_run_dir(self.spark, "web_model")
         path = f"{self._stage_dir}/stage/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @classmethod
     def from_sources(cls, spark: SparkSession, base: str, **kw) -> "WebModel":
@@ -67,7 +67,11 @@ class WebModel:
 
     @cached_property
     def dedup(self) -> DataFrame:
-        return web.deduplicate_events(self.events, self.columns)
+        events = self.events
+        if "is_bot" in (self.columns or []):
+            # flagged before the shuffle, which then carries no user agents; the digest still covers them
+            events = web.flag_bots(web.with_row_digest(events), self.rules)
+        return web.deduplicate_events(events, self.columns)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -94,8 +98,10 @@ class WebModel:
         cols = ["event_id", "event_name", "event_time", "page_view_id", *web.LANDING_COLUMNS,
                 "pp_yoffset_max", "br_viewheight", "doc_height", "tr_total"]
         if self.stage_linked:
-            return web.with_event_time(self.linked.filter("page_view_id is not null and not is_bot")).select(*cols)
-        return self.stage("clean_events", web.clean_events(self.kept, self.context, self.rules).select(*cols))
+            clean = web.with_event_time(self.linked.filter("page_view_id is not null and not is_bot"))
+            return clean.select(*[c for c in cols if c in clean.columns])
+        clean = web.clean_events(self.kept, self.context, self.rules)
+        return self.stage("clean_events", clean.select(*[c for c in cols if c in clean.columns]))
 
     @cached_property
     def pv_details(self) -> DataFrame:
@@ -103,7 +109,8 @@ class WebModel:
 
     @cached_property
     def page_views(self) -> DataFrame:
-        return web.number_in_session(self.pv_details).select(*web.PAGE_VIEW_COLUMNS)
+        numbered = web.number_in_session(self.pv_details)
+        return numbered.select(*[c for c in web.PAGE_VIEW_COLUMNS if c in numbered.columns])
 
     @cached_property
     def session_details(self) -> DataFrame:
@@ -111,7 +118,7 @@ class WebModel:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return self.session_details.select(*web.SESSION_COLUMNS)
+        return self.session_details.select(*[c for c in web.SESSION_COLUMNS if c in self.session_details.columns])
 
     @cached_property
     def users(self) -> DataFrame:
@@ -175,9 +182,19 @@ def write_by_day(channels: DataFrame, path: str) -> DataFrame:
     return materialize_table(channels.hint("rebalance", F.col("local_date")), path, partition_by=["local_date"])
 
 
-def _model(spark: SparkSession, base: str, stage_linked: bool = False) -> WebModel:
-    """The model with the columns that page views and all that follows from them need."""
-    return WebModel.from_sources(spark, base, stage_linked=stage_linked, columns=web.MODEL_COLUMNS)
+VISITOR = ["domain_userid", "domain_sessionid"]
+# What session rows show of their first event, and what their channel follows from.
+SESSION_ATTRIBUTES = [*VISITOR, "page_url", "refr_medium", "refr_urlhost", "mkt_campaign"]
+TOUCH_ATTRIBUTES = [*VISITOR, "refr_medium", "refr_urlhost"]
+
+
+def _model(spark: SparkSession, base: str, attributes: list[str], stage_linked: bool = False) -> WebModel:
+    """The model with what page views need of their events and the further ``attributes`` that a job reads.
+
+    Events are shuffled by id, page view and session, so each attribute that nobody reads would be moved three times.
+    """
+    return WebModel.from_sources(spark, base, stage_linked=stage_linked,
+                                 columns=[*web.PAGE_VIEW_EVENT_COLUMNS, *attributes])
 
 
 def _whole_events(spark: SparkSession, base: str, stage_kept: bool = False) -> WebModel:
@@ -199,7 +216,7 @@ def deduplicated_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def events_with_page_view(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base)
+    m = _model(spark, base, [])
     j = web.attach_page_context(m.kept, m.context)
     return web.with_event_time(j).select("event_id", "page_view_id", "event_name", "event_time")
 
@@ -252,28 +269,28 @@ def custom_schema_tables(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- page views, sessions, visitors
 
 def page_views(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).page_views
+    return _model(spark, base, ["user_id", *web.LANDING_COLUMNS]).page_views
 
 
 def page_view_times(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).pv_details.select("page_view_id", "page_view_start", "page_view_end",
+    return _model(spark, base, []).pv_details.select("page_view_id", "page_view_start", "page_view_end",
                                                  "time_engaged_in_s")
 
 
 def scroll_depth(spark: SparkSession, base: str) -> DataFrame:
-    return web.scroll_depth(_model(spark, base).clean)
+    return web.scroll_depth(_model(spark, base, []).clean)
 
 
 def sessions(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).sessions
+    return _model(spark, base, SESSION_ATTRIBUTES).sessions
 
 
 def web_users(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).users
+    return _model(spark, base, ["user_id", *web.LANDING_COLUMNS]).users
 
 
 def engaged_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return web.engaged_sessions(_model(spark, base).sessions)
+    return web.engaged_sessions(_model(spark, base, SESSION_ATTRIBUTES).sessions)
 
 
 def session_index_check(spark: SparkSession, base: str) -> DataFrame:
@@ -282,7 +299,7 @@ def session_index_check(spark: SparkSession, base: str) -> DataFrame:
 
 def channels_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily channels, written laid out by local date and returned as written."""
-    m = _model(spark, base, stage_linked=True)
+    m = _model(spark, base, ["user_id", *web.LANDING_COLUMNS], stage_linked=True)
     run = new_run_dir(spark, "channels_daily")
     return write_by_day(m.channels_daily, f"{run}/channels_daily").select(*web.CHANNEL_DIMENSIONS,
                                                                           *web.CHANNEL_MEASURES)
@@ -290,31 +307,31 @@ def channels_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, base: str) -> DataFrame:
     """How far sessions get: page view, form change, form submit, transaction, by landing page and day."""
-    m = _model(spark, base)
+    m = _model(spark, base, ["user_id", *web.LANDING_COLUMNS])
     return web.session_funnel(m.session_details, m.clean)
 
 
 def channel_revenue_daily(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and converting sessions by local day and acquisition channel."""
-    m = _model(spark, base)
+    m = _model(spark, base, [*TOUCH_ATTRIBUTES, "os_timezone", "tr_total"])
     return web.channel_revenue_daily(m.session_details, m.clean, m.mapping)
 
 
 def session_channels(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).session_channels
+    return _model(spark, base, SESSION_ATTRIBUTES).session_channels
 
 
 def campaigns_daily(spark: SparkSession, base: str) -> DataFrame:
-    return web.campaigns_daily(_model(spark, base, stage_linked=True).channel_sessions)
+    return web.campaigns_daily(_model(spark, base, ["user_id", *web.LANDING_COLUMNS], stage_linked=True).channel_sessions)
 
 
 def content_performance(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base)
+    m = _model(spark, base, [*VISITOR, "page_urlhost", "page_urlpath"])
     return web.content_performance(m.pv_details, m.clean)
 
 
 def top_pages(spark: SparkSession, base: str) -> DataFrame:
-    pages = web.page_popularity(_model(spark, base).pv_details)
+    pages = web.page_popularity(_model(spark, base, ["page_urlhost", "page_urlpath"]).pv_details)
     return top_k(pages, ["host", "path"], "views", TOP_PAGES).select("rank", "host", "path", "views")
 
 
@@ -332,12 +349,12 @@ def social_interactions(spark: SparkSession, base: str) -> DataFrame:
 
 def page_flows(spark: SparkSession, base: str) -> DataFrame:
     """Where visitors go next from each page, and how often they leave there."""
-    return web.page_flows(_model(spark, base).pv_details)
+    return web.page_flows(_model(spark, base, ["user_id", *web.LANDING_COLUMNS]).pv_details)
 
 
 def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
     """How many visitors first seen in a week come back in each later week."""
-    m = _model(spark, base, stage_linked=True)
+    m = _model(spark, base, ["user_id", *web.LANDING_COLUMNS], stage_linked=True)
     return web.visitor_retention(m.sessions, m.identity)
 
 
@@ -352,7 +369,7 @@ def approx_daily_visitors(spark: SparkSession, base: str) -> DataFrame:
     few standard errors (a fraction of a percent); sketches of days merge, so they can
     be stored and combined across refreshes.
     """
-    ev = _model(spark, base).non_bot.filter(F.col("domain_userid").isNotNull())
+    ev = _model(spark, base, ["domain_userid"]).non_bot.filter(F.col("domain_userid").isNotNull())
     daily = ev.groupBy(F.to_date("event_time").alias("day")).agg(
         F.hll_sketch_agg("domain_userid", VISITOR_SKETCH_LG_K).alias("sketch"),
         F.count(F.lit(1)).alias("events"))
@@ -361,7 +378,7 @@ def approx_daily_visitors(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_engaged_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quantiles of engaged seconds per session (rank error well under 1%)."""
-    s = _model(spark, base).sessions
+    s = _model(spark, base, SESSION_ATTRIBUTES).sessions
     qs = [0.5, 0.9, 0.99]
     agg = s.agg(F.percentile_approx("time_engaged_in_s", qs, 10000).alias("v"), F.count(F.lit(1)).alias("n"))
     rows = F.arrays_zip(F.array(*[F.lit(x) for x in qs]).alias("q"), F.col("v").alias("value"))
@@ -374,7 +391,7 @@ def approx_engaged_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def identity_map(spark: SparkSession, base: str, earlier: DataFrame | None = None) -> DataFrame:
     """Device-to-user map written as a table laid out by device; an ``earlier`` map is merged into it."""
-    m = _model(spark, base)
+    m = _model(spark, base, ["user_id", "domain_userid"])
     run = new_run_dir(spark, "identity_map")
     return write_clustered(ident.merge_identity_maps(earlier, m.identity), f"{run}/identity_map", ["domain_userid"], [])
 
@@ -408,7 +425,7 @@ def refresh_identity_history(spark: SparkSession, events: DataFrame, earlier: Da
 
 
 def ip_identity_map(spark: SparkSession, base: str) -> DataFrame:
-    return ident.identity_map(_model(spark, base).kept, device_key="user_ipaddress", count_users=True)
+    return ident.identity_map(_model(spark, base, ["user_id", "user_ipaddress"]).kept, device_key="user_ipaddress", count_users=True)
 
 
 def stitched_user_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -419,7 +436,7 @@ def stitched_user_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stitched_page_views(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base, stage_linked=True)
+    m = _model(spark, base, ["user_id", *web.LANDING_COLUMNS], stage_linked=True)
     s = ident.stitch_users(m.page_views.drop("user_id") if "user_id" in m.page_views.columns else m.page_views,
                            m.identity)
     return s.select("page_view_id", "domain_userid", "page_view_start",
@@ -427,7 +444,7 @@ def stitched_page_views(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_device_identity_graph(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base)
+    m = _model(spark, base, ["user_id", "domain_userid"])
     run = new_run_dir(spark, "cross_device_identity_graph")
     counter = count()
 
@@ -443,7 +460,7 @@ def cross_device_identity_graph(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- sequences
 
 def event_gaps(spark: SparkSession, base: str) -> DataFrame:
-    ev = _model(spark, base).kept_timed.filter(F.col("domain_userid").isNotNull()) \
+    ev = _model(spark, base, ["domain_userid"]).kept_timed.filter(F.col("domain_userid").isNotNull()) \
         .select("event_id", "domain_userid", "event_time")
     s = ordered_scan(ev, ["domain_userid"], [F.col("event_time"), F.col("event_id")],
                      hour_index("event_time"), lag=["event_time"])
@@ -452,7 +469,7 @@ def event_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def time_between_page_views(spark: SparkSession, base: str) -> DataFrame:
-    pv = _model(spark, base).page_views.filter(F.col("domain_userid").isNotNull()) \
+    pv = _model(spark, base, VISITOR).page_views.filter(F.col("domain_userid").isNotNull()) \
         .select("page_view_id", "domain_userid", "page_view_start")
     s = ordered_scan(pv, ["domain_userid"], [F.col("page_view_start"), F.col("page_view_id")],
                      hour_index("page_view_start"), lag=["page_view_start"])
@@ -476,7 +493,7 @@ def sessionize(events: DataFrame, key: str, ts: str, tie: str, gap_minutes: int)
 
 
 def custom_sessions(spark: SparkSession, base: str) -> DataFrame:
-    ev = _model(spark, base).clean.filter(F.col("domain_userid").isNotNull()) \
+    ev = _model(spark, base, ["domain_userid"]).clean.filter(F.col("domain_userid").isNotNull()) \
         .select("event_id", "domain_userid", "event_time")
     s = sessionize(ev, "domain_userid", "event_time", "event_id", SESSION_GAP_MINUTES)
     return s.select("event_id", "domain_userid", "session_index", "session_start")
@@ -485,7 +502,7 @@ def custom_sessions(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- attribution
 
 def _single(spark: SparkSession, base: str, model: str) -> DataFrame:
-    m = _model(spark, base, stage_linked=True)
+    m = _model(spark, base, ["user_id", *web.LANDING_COLUMNS], stage_linked=True)
     out = attr.single_touch(m.assigned, m.conversions_staged, model)
     return out.select("conversion_id", F.col("user").alias("attributed_user_id"), "converted_at",
                       F.col("touch_id").alias("domain_sessionid"), "channel", "credit")
@@ -500,7 +517,7 @@ def last_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _multi(spark: SparkSession, base: str, model: str) -> DataFrame:
-    m = _model(spark, base, stage_linked=True)
+    m = _model(spark, base, ["user_id", *web.LANDING_COLUMNS], stage_linked=True)
     out = attr.multi_touch(m.assigned, m.conversions_staged, model, HALF_LIFE_DAYS)
     return out.select("conversion_id", F.col("touch_id").alias("domain_sessionid"), "channel", "credit")
 
@@ -514,7 +531,7 @@ def time_decay_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def markov_channel_attribution(spark: SparkSession, base: str) -> DataFrame:
-    m = _model(spark, base, stage_linked=True)
+    m = _model(spark, base, ["user_id", *web.LANDING_COLUMNS], stage_linked=True)
     return attr.markov_removal_effects(spark, m.assigned, m.conversions_staged, m.touches)
 
 
@@ -523,7 +540,7 @@ GOALS = ("transaction", "submit_form", "social_interaction")
 
 def goal_attribution(spark: SparkSession, base: str, goals: tuple[str, ...] = GOALS) -> DataFrame:
     """Credit of each channel for each goal (an event name), with all models side by side."""
-    m = _model(spark, base, stage_linked=True)
+    m = _model(spark, base, ["user_id", *TOUCH_ATTRIBUTES], stage_linked=True)
     touches = m.stage("touches", m.touches)
     out = None
     for i, goal in enumerate(goals):
@@ -536,7 +553,7 @@ def goal_attribution(spark: SparkSession, base: str, goals: tuple[str, ...] = GO
 
 def conversion_paths(spark: SparkSession, base: str) -> DataFrame:
     """The channel sequences that lead to conversions."""
-    m = _model(spark, base, stage_linked=True)
+    m = _model(spark, base, ["user_id", *web.LANDING_COLUMNS], stage_linked=True)
     return attr.conversion_paths(m.assigned, m.conversions_staged)
 
 

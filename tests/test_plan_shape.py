@@ -1,10 +1,13 @@
 """Physical plans: no nested-loop or Cartesian joins, no Python evaluation, no single-task windows over facts."""
 
+from datetime import datetime
+
 import pytest
 
 import support
 from martwright.operators.calendar import business_calendar, calendar_range_join
 from martwright.plans import adhoc, functions, onboarding, web
+from martwright.sources.catalog import source_schema
 
 BAD_JOINS = ("BroadcastNestedLoopJoin", "CartesianProduct")
 PYTHON = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -43,3 +46,18 @@ def test_calendar_join_is_an_equi_join(spark):
     assert not any(b in plan for b in BAD_JOINS), plan
     # Monday 10:00-17:00 (8 slots), all of Tuesday (9), Wednesday 09:00-12:00 (4)
     assert joined.count() == 8 + 9 + 4
+
+
+@pytest.mark.parametrize("job", [web.goal_attribution],
+                         ids=lambda j: j.__name__)
+def test_events_carry_only_attributes_that_the_job_reads(spark, tmp_path, monkeypatch, job):
+    event = {"event_id": "e", "event_name": "page_view", "collector_tstamp": datetime(2021, 1, 4), "domain_userid": "d",
+             "domain_sessionid": "s", "page_url": "https://shop.example/a", "useragent": "Browser"}
+    schema = spark.createDataFrame([], source_schema("web_events")).schema
+    spark.createDataFrame([tuple(event.get(c) for c in schema.names)], schema).write.parquet(f"{tmp_path}/web_events.parquet")
+    spark.createDataFrame([("e", "p")], "root_id string, page_view_id string") \
+        .selectExpr("*", "timestamp_ntz'2021-01-04' as root_tstamp").write.parquet(f"{tmp_path}/web_page_context.parquet")
+    moved, resolve = [], web.web.deduplicate_events
+    monkeypatch.setattr(web.web, "deduplicate_events", lambda events, columns: moved.extend(columns) or resolve(events, columns))
+    job(spark, str(tmp_path)).collect()
+    assert moved and not {"useragent", "page_referrer", "refr_urlquery", "mkt_clickid"} & set(moved)
