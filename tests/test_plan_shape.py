@@ -49,7 +49,7 @@ def test_calendar_join_is_an_equi_join(spark):
 
 
 @pytest.mark.parametrize("job", [web.goal_attribution, web.markov_channel_attribution, web.linear_attribution,
-                                 web.time_decay_attribution, web.conversion_paths],
+                                 web.time_decay_attribution, web.conversion_paths, web.first_touch_attribution],
                          ids=lambda j: j.__name__)
 def test_events_carry_only_attributes_that_the_job_reads(spark, tmp_path, monkeypatch, job):
     event = {"event_id": "e", "event_name": "page_view", "collector_tstamp": datetime(2021, 1, 4), "domain_userid": "d",
