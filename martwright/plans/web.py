@@ -354,7 +354,7 @@ def page_flows(spark: SparkSession, base: str) -> DataFrame:
 
 def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
     """How many visitors first seen in a week come back in each later week."""
-    m = _model(spark, base, ["user_id", *web.LANDING_COLUMNS], stage_linked=True)
+    m = _model(spark, base, ["user_id", *VISITOR], stage_linked=True)
     return web.visitor_retention(m.sessions, m.identity)
 
 
