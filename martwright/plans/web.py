@@ -322,7 +322,7 @@ def session_channels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def campaigns_daily(spark: SparkSession, base: str) -> DataFrame:
-    return web.campaigns_daily(_model(spark, base, ["user_id", *web.LANDING_COLUMNS], stage_linked=True).channel_sessions)
+    return web.campaigns_daily(_model(spark, base, ["user_id", *VISITOR, "os_timezone", "mkt_source", "mkt_medium", "mkt_campaign"], stage_linked=True).channel_sessions)
 
 
 def content_performance(spark: SparkSession, base: str) -> DataFrame:
