@@ -349,7 +349,7 @@ def social_interactions(spark: SparkSession, base: str) -> DataFrame:
 
 def page_flows(spark: SparkSession, base: str) -> DataFrame:
     """Where visitors go next from each page, and how often they leave there."""
-    return web.page_flows(_model(spark, base, ["user_id", *web.LANDING_COLUMNS]).pv_details)
+    return web.page_flows(_model(spark, base, ["domain_sessionid", "page_urlhost", "page_urlpath"]).pv_details)
 
 
 def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
