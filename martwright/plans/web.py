@@ -307,7 +307,7 @@ def channels_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, base: str) -> DataFrame:
     """How far sessions get: page view, form change, form submit, transaction, by landing page and day."""
-    m = _model(spark, base, ["user_id", *web.LANDING_COLUMNS])
+    m = _model(spark, base, [*VISITOR, "page_url", "os_timezone"])
     return web.session_funnel(m.session_details, m.clean)
 
 
