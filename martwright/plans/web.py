@@ -269,7 +269,7 @@ def custom_schema_tables(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- page views, sessions, visitors
 
 def page_views(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base, ["user_id", *web.LANDING_COLUMNS]).page_views
+    return _model(spark, base, [*VISITOR, "page_url"]).page_views
 
 
 def page_view_times(spark: SparkSession, base: str) -> DataFrame:
