@@ -286,7 +286,7 @@ def sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def web_users(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base, ["user_id", *web.LANDING_COLUMNS]).users
+    return _model(spark, base, SESSION_ATTRIBUTES).users
 
 
 def engaged_sessions(spark: SparkSession, base: str) -> DataFrame:

@@ -51,7 +51,8 @@ def test_calendar_join_is_an_equi_join(spark):
 @pytest.mark.parametrize("job", [web.goal_attribution, web.markov_channel_attribution, web.linear_attribution,
                                  web.time_decay_attribution, web.conversion_paths, web.first_touch_attribution,
                                  web.last_touch_attribution, web.visitor_retention, web.campaigns_daily,
-                                 web.stitched_page_views, web.page_flows, web.session_funnel, web.page_views],
+                                 web.stitched_page_views, web.page_flows, web.session_funnel, web.page_views,
+                                 web.web_users],
                          ids=lambda j: j.__name__)
 def test_events_carry_only_attributes_that_the_job_reads(spark, tmp_path, monkeypatch, job):
     event = {"event_id": "e", "event_name": "page_view", "collector_tstamp": datetime(2021, 1, 4), "domain_userid": "d",
