@@ -116,3 +116,17 @@ def test_a_stored_digest_stands_for_the_columns_it_was_made_of(spark):
     stored = web.with_row_digest(events.withColumn("useragent", F.monotonically_increasing_id().cast("string")))
     narrow = web.with_row_digest(stored.select("event_id", "collector_tstamp", "row_digest"))
     assert {r.event_id: r.kept for r in web.deduplicate_events(narrow, ["event_id"]).collect()} == {"a": True, "b": False}
+
+
+def test_a_refresh_without_keys_leaves_a_table_unwritten(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    none = rows.filter("k is null")
+    assert tables.replace_keys("t", none, "k", none.select("k")).columns == ["k", "v"]
+    tables.replace_keys("t", rows, "k", rows.select("k"))
+    tables.publish()
+    folders = sorted(tmp_path.glob("t/*"))
+    assert len(folders) == 1
+    assert tables.replace_keys("t", none, "k", none.select("k")).count() == 2
+    tables.publish()
+    assert sorted(tmp_path.glob("t/*")) == folders and tables.read("t").count() == 2
