@@ -76,3 +76,12 @@ def test_compared_pairs_grow_in_step_with_a_group(spark, monkeypatch):
         counts.append(0)
         classes(spark, [changed(r, text, 2) for _ in range(size)])
     assert counts[1] < 3 * counts[0]  # all pairs would be four times as many
+
+
+def test_documents_with_nothing_left_to_compare_are_not_listed(spark):
+    codes = np.arange(1, 60, dtype="<u4").tobytes()
+    texts = spark.createDataFrame([(i, codes) for i in range(100)], "id int, codes binary")
+    settled = spark.createDataFrame([(i, 0) for i in range(99)], "node int, component int")
+    rows = [r["others"] for r in order_minhash.regrouped(texts, settled, 1, 20, 4).collect()]
+    assert all(rows)
+    assert 20 <= len(rows) < 20 * 100 / 2  # the last document for each sketch, and those that are compared with it
