@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from martwright.functions.web import json_field
 from martwright.operators import identity, web
 from martwright.operators.changelog import status_stays
+from martwright.session import new_run_dir
 from martwright.sources.tables import TableSet
+from martwright.streaming.web import IncrementalWebModel
 
 
 def test_copies_that_differ_only_in_which_column_is_null_are_quarantined(spark):
@@ -130,3 +132,16 @@ def test_a_refresh_without_keys_leaves_a_table_unwritten(spark, tmp_path):
     assert tables.replace_keys("t", none, "k", none.select("k")).count() == 2
     tables.publish()
     assert sorted(tmp_path.glob("t/*")) == folders and tables.read("t").count() == 2
+
+
+def test_a_refresh_compares_no_rows_of_days_that_are_new(spark):
+    # made-up rows
+    model = IncrementalWebModel(spark, new_run_dir(spark, "test_new_days"))
+    first, second = T(2021, 1, 1, 5), T(2021, 1, 2, 5)
+    schema = "id string, at timestamp_ntz"
+    stored = spark.createDataFrame([("a", first), ("b", first)], schema)
+    source = spark.createDataFrame([("a", first), ("a", first), ("b", first), ("c", second), ("c", second)], schema)
+    unseen = model._unseen(source, stored, "at", first)
+    assert sorted(r.id for r in unseen.collect()) == ["a", "c", "c"]
+    new_days = unseen._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftSemi" in new_days and "Aggregate" not in new_days
